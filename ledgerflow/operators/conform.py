@@ -6,7 +6,9 @@ the NULL texts, parses each field by its column spec and records, per row,
 * ``_row_faults``: faults that refuse the file wherever they occur (a value that
   does not parse, a NULL key, a non-empty surplus), and
 * ``_survivor_faults``: faults that count only on the row that survives per
-  key (a NULL in another required column, text over its limit).
+  key (a NULL in another required column, text over its limit), and
+* ``_cuts``: text columns longer than their limit only by trailing spaces,
+  which are cut to the limit.
 
 Both are arrays of ``struct<column_name, rule>`` so a whole file's problems can
 be counted by one aggregation.
@@ -43,6 +45,7 @@ def parse_lines(lines: DataFrame, spec: TableSpec) -> DataFrame:
     out = [F.col("file_id"), F.col("row_no")]
     row_faults: list[Column] = []
     survivor_faults: list[Column] = []
+    cuts: list[Column] = []
     if spec.keep_id:
         out.append(F.col("row_no").try_cast("int").alias("id"))
         row_faults.append(_fault("id", "integer", F.col("row_no").try_cast("int").isNull()))
@@ -60,10 +63,13 @@ def parse_lines(lines: DataFrame, spec: TableSpec) -> DataFrame:
             survivor_faults.append(_fault(c.name, "required", text.isNull()))
         if c.kind == TEXT and c.limit is not None:
             survivor_faults.append(_fault(c.name, "length", text.isNotNull() & over_limit(text, c.limit)))
+            cuts.append(F.when((F.char_length(text) > c.limit) & ~over_limit(text, c.limit), F.lit(c.name)))
     row_faults.append(_fault("surplus", "surplus", F.coalesce(F.col("surplus") != "", F.lit(False))))
     out.append(F.col("surplus"))
     out.append(_compact(row_faults).alias("_row_faults"))
     out.append(_compact(survivor_faults).alias("_survivor_faults"))
+    cut_list = F.filter(F.array(*cuts), lambda x: x.isNotNull()) if cuts else F.array().cast("array<string>")
+    out.append(cut_list.alias("_cuts"))
     return lines.select(*out)
 
 
