@@ -19,11 +19,12 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ..banking import ACCOUNTS, TRANSIT_ACCOUNT
+from ..banking import ACCOUNTS, BALANCES, CURRENCIES, LEDGER, POSTINGS, RATES, TRANSIT_ACCOUNT
 from ..operators.asof import asof_join, lookup_in_force, month_slices
 from ..operators.dedup import distinct_on
 from ..operators.graph import connected_components, reachable_within
 from .layer import DetailLayer
+from .sqltext import with_loaded
 
 # Default day for "the account version in force".
 DEFAULT_AS_OF = dt.date(2019, 6, 30)
@@ -217,7 +218,7 @@ def average_daily_balance(balances: DataFrame, until: dt.date = REPORTING_END) -
         "account_rk",
         "month",
         F.col("days").cast("int"),
-        (F.col("_total") / F.col("days")).cast("double").alias("avg_balance"),
+        (F.col("_total").cast("double") / F.col("days")).alias("avg_balance"),
     )
 
 
@@ -625,3 +626,231 @@ def money_flow_components_query(spark: SparkSession, folder: str) -> DataFrame:
 
 def transit_reachability_query(spark: SparkSession, folder: str) -> DataFrame:
     return transit_reachability(_layer(spark, folder).postings)
+
+
+# -- reference SQL (DuckDB) ---------------------------------------------------
+_L = {"bal": BALANCES, "post": POSTINGS, "acc": ACCOUNTS, "cur": CURRENCIES, "rat": RATES, "led": LEDGER}
+
+
+def _loaded(*aliases: str):
+    return {a: _L[a] for a in aliases}
+
+
+ACCOUNTS_AS_OF_SQL = with_loaded(_loaded("acc"), """
+SELECT account_rk, data_actual_date, data_actual_end_date, account_number, char_type, currency_rk, currency_code
+FROM (SELECT *, row_number() OVER (PARTITION BY account_rk ORDER BY data_actual_date DESC) AS r
+      FROM acc WHERE data_actual_date <= DATE '2019-06-30') WHERE r = 1
+""")
+
+ACCOUNT_INTERVAL_OVERLAPS_SQL = with_loaded(_loaded("acc"), """
+SELECT e.account_rk, e.data_actual_date AS earlier_start, l.data_actual_date AS later_start,
+       CAST(least(e.data_actual_end_date, l.data_actual_end_date) - l.data_actual_date + 1 AS INTEGER) AS overlap_days
+FROM acc e JOIN acc l
+  ON e.account_rk = l.account_rk AND e.data_actual_date < l.data_actual_date
+ AND l.data_actual_date <= e.data_actual_end_date
+""")
+
+LEDGER_HIERARCHY_SQL = with_loaded(_loaded("led", "acc"), """
+chart AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY ledger_account ORDER BY start_date DESC) AS r FROM led) WHERE r = 1),
+latest AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY account_rk ORDER BY data_actual_date DESC) AS r FROM acc) WHERE r = 1)
+SELECT c.ledger_account, c.start_date, c.chapter, c.chapter_name, c.section_number, c.section_name,
+       c.ledger1_account, c.ledger1_account_name, c.ledger_account_name, c.characteristic,
+       (SELECT count(DISTINCT a.account_rk) FROM latest a
+         WHERE starts_with(a.account_number, lpad(CAST(c.ledger_account AS VARCHAR), 5, '0'))) AS accounts
+FROM chart c
+""")
+
+PAIR_ACCOUNT_CHECK_SQL = with_loaded(_loaded("led"), """
+chart AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY ledger_account ORDER BY start_date DESC) AS r FROM led) WHERE r = 1)
+SELECT c.ledger_account, c.pair_account, p.ledger_account IS NOT NULL AS pair_exists,
+       CASE WHEN p.ledger_account IS NOT NULL THEN c.characteristic IS DISTINCT FROM p.characteristic END AS opposite
+FROM chart c LEFT JOIN chart p ON lpad(CAST(p.ledger_account AS VARCHAR), 5, '0') = c.pair_account
+WHERE c.pair_account IS NOT NULL
+""")
+
+CURRENCY_CODE_MISMATCH_SQL = with_loaded(_loaded("acc", "cur"), """
+codes AS (SELECT currency_rk, list_sort(list(DISTINCT currency_code)) AS codes FROM cur
+          WHERE currency_code IS NOT NULL GROUP BY currency_rk)
+SELECT a.account_rk, a.data_actual_date, a.currency_rk, a.currency_code, coalesce(c.codes, []) AS codes
+FROM acc a LEFT JOIN codes c ON c.currency_rk = a.currency_rk
+WHERE NOT list_contains(coalesce(c.codes, []), a.currency_code)
+""")
+
+RATE_GAPS_SQL = with_loaded(_loaded("rat"), """
+span AS (SELECT min(data_actual_date) AS lo, max(data_actual_date) AS hi FROM rat),
+days AS (SELECT CAST(unnest(generate_series(lo, hi, INTERVAL 1 DAY)) AS DATE) AS d FROM span),
+curs AS (SELECT DISTINCT currency_rk FROM rat)
+SELECT c.currency_rk, d.d AS missing_date FROM curs c, days d
+WHERE dayofweek(d.d) NOT IN (0, 6)
+  AND NOT EXISTS (SELECT 1 FROM rat r WHERE r.currency_rk = c.currency_rk AND r.data_actual_date = d.d)
+""")
+
+RATE_DAY_CHANGES_SQL = with_loaded(_loaded("rat"), """
+daily AS (SELECT currency_rk, data_actual_date, reduced_cource FROM (
+            SELECT *, row_number() OVER (PARTITION BY currency_rk, data_actual_date ORDER BY id DESC) AS r FROM rat)
+          WHERE r = 1 AND reduced_cource IS NOT NULL),
+w AS (SELECT currency_rk, data_actual_date,
+             lag(data_actual_date) OVER (PARTITION BY currency_rk ORDER BY data_actual_date) AS prev_date,
+             lag(reduced_cource) OVER (PARTITION BY currency_rk ORDER BY data_actual_date) AS prev_rate,
+             reduced_cource AS rate FROM daily)
+SELECT currency_rk, data_actual_date, prev_date, prev_rate, rate,
+       CAST(rate AS DOUBLE) / CAST(prev_rate AS DOUBLE) - 1 AS change
+FROM w WHERE prev_date IS NOT NULL AND prev_rate <> 0
+  AND abs(CAST(rate AS DOUBLE) / CAST(prev_rate AS DOUBLE) - 1) > 0.02
+""")
+
+MONTH_END_BALANCES_SQL = with_loaded(_loaded("bal"), """
+ends AS (SELECT account_rk,
+                last_day(CAST(unnest(generate_series(date_trunc('month', min(on_date)), DATE '2019-12-01', INTERVAL 1 MONTH)) AS DATE)) AS month_end
+         FROM bal GROUP BY account_rk)
+SELECT e.account_rk, e.month_end, b.on_date AS as_of, b.currency_rk, b.balance_out
+FROM ends e ASOF JOIN bal b ON e.account_rk = b.account_rk AND e.month_end >= b.on_date
+""")
+
+AVERAGE_DAILY_BALANCE_SQL = with_loaded(_loaded("bal"), """
+days AS (SELECT account_rk, CAST(unnest(generate_series(min(on_date), DATE '2019-12-31', INTERVAL 1 DAY)) AS DATE) AS d
+         FROM bal GROUP BY account_rk),
+v AS (SELECT d.account_rk, d.d, b.balance_out
+      FROM days d ASOF JOIN bal b ON d.account_rk = b.account_rk AND d.d >= b.on_date)
+SELECT account_rk, CAST(date_trunc('month', d) AS DATE) AS month, CAST(count(*) AS INTEGER) AS days,
+       avg(CAST(balance_out AS DOUBLE)) AS avg_balance
+FROM v WHERE balance_out IS NOT NULL GROUP BY account_rk, date_trunc('month', d)
+""")
+
+BALANCE_CURRENCY_MISMATCH_SQL = with_loaded(_loaded("bal", "acc"), """
+v AS (SELECT b.on_date, b.account_rk, b.currency_rk, a.currency_rk AS account_currency_rk
+      FROM bal b ASOF LEFT JOIN acc a ON a.account_rk = b.account_rk AND b.on_date >= a.data_actual_date)
+SELECT * FROM v WHERE currency_rk IS NOT NULL
+  AND (account_currency_rk IS NULL OR currency_rk <> account_currency_rk)
+""")
+
+_RATE_FOR = """
+{name} AS (
+  SELECT l.*, CASE WHEN l.{cur} IS NULL THEN NULL
+                   WHEN NOT EXISTS (SELECT 1 FROM rat x WHERE x.currency_rk = l.{cur}) THEN 1
+                   ELSE (SELECT x.reduced_cource FROM rat x WHERE x.currency_rk = l.{cur} AND x.data_actual_date <= l.{day}
+                         ORDER BY x.data_actual_date DESC, x.id DESC LIMIT 1) END AS rate
+  FROM {src} l)"""
+
+BALANCES_HOME_CURRENCY_SQL = with_loaded(_loaded("bal", "rat"), _RATE_FOR.format(name="br", cur="currency_rk", day="on_date", src="bal") + """
+SELECT on_date, account_rk, currency_rk, CAST(rate AS DECIMAL(17,8)) AS rate,
+       CAST(round(CAST(balance_out AS DECIMAL(21,4)) * CAST(rate AS DECIMAL(17,8)), 4) AS DECIMAL(38,4)) AS balance_home
+FROM br
+""")
+
+_TURNOVER = """
+sides AS (
+  SELECT debet_account_rk AS account_rk, oper_date, debet_amount AS debit, CAST(NULL AS DECIMAL(20,4)) AS credit,
+         concat_ws('|', id, oper_date, credit_account_rk, debet_account_rk) AS pk FROM post
+  UNION ALL
+  SELECT credit_account_rk, oper_date, NULL, credit_amount,
+         concat_ws('|', id, oper_date, credit_account_rk, debet_account_rk) FROM post),
+turnover AS (
+  SELECT account_rk, oper_date, CAST(coalesce(sum(debit), 0) AS DECIMAL(38,4)) AS debit_turnover,
+         CAST(coalesce(sum(credit), 0) AS DECIMAL(38,4)) AS credit_turnover, count(DISTINCT pk) AS postings
+  FROM sides GROUP BY account_rk, oper_date)"""
+
+ACCOUNT_TURNOVER_DAILY_SQL = with_loaded(_loaded("post"), _TURNOVER + "\nSELECT * FROM turnover")
+
+TURNOVER_HOME_CURRENCY_SQL = with_loaded(_loaded("post", "acc", "rat"), _TURNOVER + """,
+tv AS (SELECT t.*, a.currency_rk FROM turnover t
+       ASOF LEFT JOIN acc a ON a.account_rk = t.account_rk AND t.oper_date >= a.data_actual_date),"""
+    + _RATE_FOR.format(name="tr", cur="currency_rk", day="oper_date", src="tv") + """
+SELECT account_rk, oper_date, currency_rk, CAST(rate AS DECIMAL(17,8)) AS rate,
+       CAST(round(CAST(debit_turnover AS DECIMAL(21,4)) * CAST(rate AS DECIMAL(17,8)), 4) AS DECIMAL(38,4)) AS debit_home,
+       CAST(round(CAST(credit_turnover AS DECIMAL(21,4)) * CAST(rate AS DECIMAL(17,8)), 4) AS DECIMAL(38,4)) AS credit_home
+FROM tr
+""")
+
+BALANCE_ROLLFORWARD_CHECK_SQL = with_loaded(_loaded("bal", "post", "acc"), _TURNOVER + """,
+pairs AS (SELECT account_rk, on_date, balance_out,
+                 lag(on_date) OVER (PARTITION BY account_rk ORDER BY on_date) AS prev_date,
+                 lag(balance_out) OVER (PARTITION BY account_rk ORDER BY on_date) AS prev_balance
+          FROM bal),
+typed AS (SELECT p.*, a.char_type, a.data_actual_date AS vdate FROM pairs p
+          ASOF LEFT JOIN acc a ON a.account_rk = p.account_rk AND p.on_date >= a.data_actual_date),
+net AS (SELECT p.account_rk, p.on_date,
+               coalesce(sum(t.debit_turnover - t.credit_turnover), 0) AS dc
+        FROM typed p LEFT JOIN turnover t
+          ON t.account_rk = p.account_rk AND t.oper_date > p.prev_date AND t.oper_date <= p.on_date
+        WHERE p.prev_date IS NOT NULL GROUP BY p.account_rk, p.on_date)
+SELECT p.account_rk, p.on_date, p.prev_date,
+       CAST(p.balance_out - p.prev_balance AS DECIMAL(38,4)) AS balance_change,
+       CAST(CASE WHEN p.vdate IS NULL THEN NULL WHEN p.char_type = 'A' THEN n.dc WHEN p.char_type = 'P' THEN -n.dc END
+            AS DECIMAL(38,4)) AS turnover_change,
+       CAST(p.balance_out - p.prev_balance
+            - CASE WHEN p.vdate IS NULL THEN NULL WHEN p.char_type = 'A' THEN n.dc WHEN p.char_type = 'P' THEN -n.dc END
+            AS DECIMAL(38,4)) AS difference
+FROM typed p JOIN net n ON n.account_rk = p.account_rk AND n.on_date = p.on_date
+WHERE p.prev_date IS NOT NULL
+""")
+
+POSTING_AMOUNT_MISMATCH_SQL = with_loaded(_loaded("post"), """
+SELECT id, oper_date, credit_account_rk, debet_account_rk, credit_amount, debet_amount,
+       CAST(credit_amount - debet_amount AS DECIMAL(21,4)) AS difference
+FROM post WHERE credit_amount IS DISTINCT FROM debet_amount
+""")
+
+TOP_ACCOUNTS_BY_TURNOVER_SQL = with_loaded(_loaded("post"), _TURNOVER + """,
+m AS (SELECT CAST(date_trunc('month', oper_date) AS DATE) AS month, account_rk,
+             CAST(sum(debit_turnover + credit_turnover) AS DECIMAL(38,4)) AS turnover
+      FROM turnover GROUP BY 1, 2)
+SELECT month, CAST(rank AS INTEGER) AS rank, account_rk, turnover FROM (
+  SELECT *, row_number() OVER (PARTITION BY month ORDER BY turnover DESC, account_rk ASC) AS rank FROM m)
+WHERE rank <= 10
+""")
+
+TRANSIT_ACCOUNT_FLOWS_SQL = with_loaded(_loaded("post"), """
+p AS (SELECT * FROM post WHERE debet_account_rk = 100 OR credit_account_rk = 100),
+o AS (SELECT oper_date, credit_account_rk AS other FROM p WHERE debet_account_rk = 100
+      UNION ALL SELECT oper_date, debet_account_rk FROM p WHERE credit_account_rk = 100),
+f AS (SELECT oper_date,
+             count(*) FILTER (WHERE debet_account_rk = 100) AS in_count,
+             CAST(coalesce(sum(debet_amount) FILTER (WHERE debet_account_rk = 100), 0) AS DECIMAL(38,4)) AS in_amount,
+             count(*) FILTER (WHERE credit_account_rk = 100) AS out_count,
+             CAST(coalesce(sum(credit_amount) FILTER (WHERE credit_account_rk = 100), 0) AS DECIMAL(38,4)) AS out_amount
+      FROM p GROUP BY oper_date)
+SELECT f.*, (SELECT count(DISTINCT other) FROM o WHERE o.oper_date = f.oper_date) AS counterparties,
+       CAST(in_amount - out_amount AS DECIMAL(38,4)) AS net
+FROM f
+""")
+
+ORPHAN_REFERENCES_SQL = with_loaded(_loaded("bal", "post", "acc", "cur", "rat", "led"), """
+SELECT 'balance_account' AS check_name, count(*) AS rows FROM bal WHERE account_rk NOT IN (SELECT account_rk FROM acc)
+UNION ALL SELECT 'posting_credit_account', count(*) FROM post WHERE credit_account_rk NOT IN (SELECT account_rk FROM acc)
+UNION ALL SELECT 'posting_debet_account', count(*) FROM post WHERE debet_account_rk NOT IN (SELECT account_rk FROM acc)
+UNION ALL SELECT 'balance_currency', count(*) FROM bal
+          WHERE currency_rk IS NOT NULL AND currency_rk NOT IN (SELECT currency_rk FROM cur)
+UNION ALL SELECT 'account_currency', count(*) FROM acc WHERE currency_rk NOT IN (SELECT currency_rk FROM cur)
+UNION ALL SELECT 'rate_currency', count(*) FROM rat WHERE currency_rk NOT IN (SELECT currency_rk FROM cur)
+UNION ALL SELECT 'account_ledger', count(*) FROM acc
+          WHERE substr(account_number, 1, 5) NOT IN (SELECT lpad(CAST(ledger_account AS VARCHAR), 5, '0') FROM led)
+""")
+
+LEDGER_BALANCE_SUMMARY_SQL = with_loaded(_loaded("bal", "acc", "rat", "led"), _RATE_FOR.format(name="br", cur="currency_rk", day="on_date", src="bal") + """,
+bh AS (SELECT on_date, account_rk,
+              CAST(round(CAST(balance_out AS DECIMAL(21,4)) * CAST(rate AS DECIMAL(17,8)), 4) AS DECIMAL(38,4)) AS balance_home
+       FROM br),
+ba AS (SELECT bh.*, substr(a.account_number, 1, 5) AS ledger_account FROM bh
+       ASOF JOIN acc a ON a.account_rk = bh.account_rk AND bh.on_date >= a.data_actual_date),
+chart AS (SELECT lpad(CAST(ledger_account AS VARCHAR), 5, '0') AS l5, start_date, chapter, ledger1_account FROM led),
+bl AS (SELECT ba.*, c.chapter, c.ledger1_account FROM ba
+       ASOF LEFT JOIN chart c ON c.l5 = ba.ledger_account AND ba.on_date >= c.start_date)
+SELECT on_date,
+       CASE WHEN grouping(chapter) = 1 THEN 'total' WHEN grouping(ledger1_account) = 1 THEN 'chapter'
+            WHEN grouping(ledger_account) = 1 THEN 'ledger1' ELSE 'ledger' END AS level,
+       chapter, ledger1_account, ledger_account, count(DISTINCT account_rk) AS accounts,
+       CAST(coalesce(sum(balance_home), 0) AS DECIMAL(38,4)) AS balance_home
+FROM bl
+GROUP BY GROUPING SETS ((on_date, chapter, ledger1_account, ledger_account), (on_date, chapter, ledger1_account),
+                        (on_date, chapter), (on_date))
+""")
+
+TRANSIT_REACHABILITY_SQL = with_loaded(_loaded("post"), """
+e AS (SELECT DISTINCT credit_account_rk AS s, debet_account_rk AS d FROM post),
+h1 AS (SELECT DISTINCT d AS a FROM e WHERE s = 100),
+h2 AS (SELECT DISTINCT e.d AS a FROM h1 JOIN e ON e.s = h1.a),
+h3 AS (SELECT DISTINCT e.d AS a FROM h2 JOIN e ON e.s = h2.a),
+hops AS (SELECT a, 1 AS h FROM h1 UNION ALL SELECT a, 2 FROM h2 UNION ALL SELECT a, 3 FROM h3)
+SELECT a AS account_rk, CAST(min(h) AS INTEGER) AS hops FROM hops WHERE a <> 100 GROUP BY a
+""")

@@ -140,5 +140,10 @@ def loaded_table_sql(spec: TableSpec) -> str:
 
 
 def with_loaded(specs: dict[str, TableSpec], body: str) -> str:
-    """A statement whose ``body`` may use the loaded tables named by the dict keys."""
-    return "WITH " + ",".join(loaded_cte(spec, alias) for alias, spec in specs.items()) + ",\n" + body
+    """A statement whose ``body`` may use the loaded tables named by the dict keys.
+
+    ``body`` is either a SELECT or further CTE definitions followed by a SELECT.
+    """
+    ctes = ",".join(loaded_cte(spec, alias) for alias, spec in specs.items())
+    sep = "\n" if body.lstrip().upper().startswith("SELECT") else ",\n"
+    return "WITH " + ctes + sep + body
