@@ -38,8 +38,11 @@ FAULT_COLUMNS = ["feed", "file_id", "row_no", "column_name", "rule"]
 class FeedPlan:
     """Lazy DataFrames describing the load of every file of one feed."""
 
-    def __init__(self, spec: TableSpec, files: DataFrame, lines: DataFrame):
+    def __init__(self, spec: TableSpec, files: DataFrame, lines: DataFrame, strict: bool = False):
+        """``strict`` refuses a file in which a parsed key occurs on two or more
+        line rows (exact repeats included) instead of keeping the highest row."""
         self.spec = spec
+        self.strict = strict
         self._all_files = files
         self._lines = lines
 
@@ -82,7 +85,9 @@ class FeedPlan:
         per_file = self.survivors.groupBy("file_id").agg(
             F.sum("_rows").alias("rows_read"),
             F.count(F.lit(1)).alias("keys"),
-            F.bool_or(F.col("_group_faulty") | (F.size("_survivor_faults") > 0)).alias("row_faulty"),
+            F.bool_or(F.col("_group_faulty") | (F.size("_survivor_faults") > 0) | self._repeated_key).alias(
+                "row_faulty"
+            ),
         )
         return self.files.join(per_file, "file_id", "left").select(
             "file_id",
@@ -95,6 +100,10 @@ class FeedPlan:
             (~F.col("header_ok") | F.coalesce("row_faulty", F.lit(False))).alias("refused"),
         )
 
+    @property
+    def _repeated_key(self):
+        return (F.col("_rows") > 1) if self.strict else F.lit(False)
+
     @cached_property
     def accepted_files(self) -> DataFrame:
         return self.file_status.filter(~F.col("refused")).select("file_id", "delivered_at")
@@ -113,6 +122,11 @@ class FeedPlan:
         rows = self.parsed.select("file_id", "row_no", F.explode("_row_faults").alias("f"))
         surv = self.survivors.select("file_id", "row_no", F.explode("_survivor_faults").alias("f"))
         detail = rows.unionByName(surv).select(feed, "file_id", "row_no", "f.column_name", "f.rule")
+        if self.strict:
+            repeated = self.survivors.filter(self._repeated_key).select(
+                feed, "file_id", "row_no", F.lit(None).cast("string").alias("column_name"), F.lit("repeated_key").alias("rule")
+            )
+            detail = detail.unionByName(repeated)
         return header.unionByName(detail).distinct()
 
     # -- result -----------------------------------------------------------

@@ -124,15 +124,17 @@ def load_feed(
     commit: str = "file",
     budget: _Budget | None = None,
     sql_step: str | None = None,
+    strict: bool = False,
 ) -> FeedResult:
     """Load every (pending) file of one feed; see the module docstring.
 
     ``sql_step`` is optional Spark SQL run between staging and merge; it reads
     the file's typed, deduplicated rows as ``{staged}`` and must return the
-    target's columns with one row per key.
+    target's columns with one row per key.  ``strict`` refuses files that
+    repeat a key instead of keeping the highest row number.
     """
     warehouse.create_tables([spec])
-    plan = FeedPlan(spec, files, lines)
+    plan = FeedPlan(spec, files, lines, strict=strict)
     todo = pending_files(plan, warehouse, skip_audited)
     result = FeedResult(spec.name)
     if not todo:

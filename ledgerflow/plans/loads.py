@@ -89,6 +89,12 @@ def load_ledger_accounts(spark: SparkSession, folder: str) -> DataFrame:
     return wh.target(LEDGER)
 
 
+def load_balances_strict(spark: SparkSession, folder: str) -> DataFrame:
+    """Strict balance load: a file that repeats a key (even as an exact copy) is refused whole."""
+    wh, _ = run_load(spark, folder, BALANCES, strict=True)
+    return wh.target(BALANCES)
+
+
 def load_balances_catch_up(spark: SparkSession, folder: str) -> DataFrame:
     """Balance load of a whole backlog as one merge (same table and audit as file by file)."""
     wh, _ = run_load(spark, folder, BALANCES, commit="run")

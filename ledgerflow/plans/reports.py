@@ -421,3 +421,22 @@ def file_arrival_monitor(spark: SparkSession, folder: str) -> DataFrame:
 
 def text_columns(spec: TableSpec) -> list[str]:
     return [c.name for c in spec.columns if c.kind == TEXT]
+
+
+def csv_scan(spark: SparkSession, folder: str) -> DataFrame:
+    """Balance extracts rendered as delimited text files, one per file, and read back as text."""
+    import uuid
+
+    from ..sources.csv_extract import read_extracts, write_extracts
+    from ..sources.warehouse import checkpoint_root
+
+    path = f"{checkpoint_root(spark).rstrip('/')}/extracts-{uuid.uuid4().hex[:12]}/{BALANCES.name}"
+    write_extracts(extract_files(spark, folder), line_rows(spark, folder, BALANCES), BALANCES, path)
+    return read_extracts(spark, path, BALANCES)
+
+
+CSV_SCAN_SQL = """
+SELECT l.file_id, l.row_no, nullif(l.on_date, '') AS on_date, nullif(l.account_rk, '') AS account_rk,
+       nullif(l.currency_rk, '') AS currency_rk, nullif(l.balance_out, '') AS balance_out
+FROM balance_lines l JOIN extract_files f ON f.file_id = l.file_id AND f.feed = 'ft_balance_f'
+"""
