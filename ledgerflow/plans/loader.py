@@ -60,7 +60,7 @@ class FeedResult:
     error: str | None = None
 
 
-class _Budget:
+class FileBudget:
     """A count of file attempts allowed in this run, shared by all feeds."""
 
     def __init__(self, max_files: int | None):
@@ -122,7 +122,7 @@ def load_feed(
     *,
     skip_audited: bool = False,
     commit: str = "file",
-    budget: _Budget | None = None,
+    budget: FileBudget | None = None,
     sql_step: str | None = None,
     strict: bool = False,
 ) -> FeedResult:
@@ -273,7 +273,7 @@ def load_all(
     """
     specs = list(specs or SPECS.values())
     warehouse.create_tables(specs)
-    budget = _Budget(max_files)
+    budget = FileBudget(max_files)
 
     def run(spec: TableSpec) -> FeedResult:
         try:
