@@ -19,7 +19,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.parsing import null_tokens_to_null, over_limit, parse_fault, parse_value
+from ..functions.parsing import null_tokens_to_null, over_limit, parse_value
+from ..sources.tables import spread
 from ..spec import TEXT, TableSpec
 
 FAULT_TYPE = "array<struct<column_name:string,rule:string>>"
@@ -39,24 +40,35 @@ def parse_lines(lines: DataFrame, spec: TableSpec) -> DataFrame:
     """Typed columns of the spec plus fault arrays, one output row per input row.
 
     Columns: file_id, row_no, [id], the spec's value columns (typed), surplus,
-    _row_faults, _survivor_faults.
+    _row_faults, _survivor_faults, _cuts.
+
+    Built in three projections — NULL texts, then typed values, then fault
+    flags that only reference the first two — so every regex and date parse
+    runs once per field and the generated code stays small.  Input held in
+    fewer splits than the cluster has cores is spread first, as parsing is
+    the costly narrow step.
     """
-    texts = {c.name: null_tokens_to_null(F.col(c.name)) for c in spec.columns}
-    out = [F.col("file_id"), F.col("row_no")]
+    t = {c.name: f"_t_{c.name}" for c in spec.columns}
+    texts = spread(lines).select(
+        "file_id",
+        "row_no",
+        "surplus",
+        *[null_tokens_to_null(F.col(c.name)).alias(t[c.name]) for c in spec.columns],
+    )
+    typed = texts.select(
+        "*",
+        *([F.col("row_no").try_cast("int").alias("id")] if spec.keep_id else []),
+        *[parse_value(F.col(t[c.name]), c).alias(c.name) for c in spec.columns],
+    )
     row_faults: list[Column] = []
     survivor_faults: list[Column] = []
     cuts: list[Column] = []
     if spec.keep_id:
-        out.append(F.col("row_no").try_cast("int").alias("id"))
-        row_faults.append(_fault("id", "integer", F.col("row_no").try_cast("int").isNull()))
+        row_faults.append(_fault("id", "integer", F.col("id").isNull()))
     for c in spec.columns:
-        text = texts[c.name]
-        out.append(parse_value(text, c).alias(c.name))
+        text, value = F.col(t[c.name]), F.col(c.name)
         if c.kind != TEXT:
-            rule = parse_fault(text, c)
-            row_faults.append(
-                F.when(rule.isNotNull(), F.struct(F.lit(c.name).alias("column_name"), rule.alias("rule")))
-            )
+            row_faults.append(_fault(c.name, c.kind, text.isNotNull() & value.isNull()))
         if c.name in spec.key:
             row_faults.append(_fault(c.name, "required", text.isNull()))
         elif c.name in spec.required:
@@ -65,12 +77,17 @@ def parse_lines(lines: DataFrame, spec: TableSpec) -> DataFrame:
             survivor_faults.append(_fault(c.name, "length", text.isNotNull() & over_limit(text, c.limit)))
             cuts.append(F.when((F.char_length(text) > c.limit) & ~over_limit(text, c.limit), F.lit(c.name)))
     row_faults.append(_fault("surplus", "surplus", F.coalesce(F.col("surplus") != "", F.lit(False))))
-    out.append(F.col("surplus"))
-    out.append(_compact(row_faults).alias("_row_faults"))
-    out.append(_compact(survivor_faults).alias("_survivor_faults"))
     cut_list = F.filter(F.array(*cuts), lambda x: x.isNotNull()) if cuts else F.array().cast("array<string>")
-    out.append(cut_list.alias("_cuts"))
-    return lines.select(*out)
+    return typed.select(
+        "file_id",
+        "row_no",
+        *(["id"] if spec.keep_id else []),
+        *spec.value_names,
+        "surplus",
+        _compact(row_faults).alias("_row_faults"),
+        _compact(survivor_faults).alias("_survivor_faults"),
+        cut_list.alias("_cuts"),
+    )
 
 
 def typed_columns(spec: TableSpec) -> list[Column]:

@@ -713,7 +713,7 @@ days AS (SELECT account_rk, CAST(unnest(generate_series(min(on_date), DATE '2019
 v AS (SELECT d.account_rk, d.d, b.balance_out
       FROM days d ASOF JOIN bal b ON d.account_rk = b.account_rk AND d.d >= b.on_date)
 SELECT account_rk, CAST(date_trunc('month', d) AS DATE) AS month, CAST(count(*) AS INTEGER) AS days,
-       avg(CAST(balance_out AS DOUBLE)) AS avg_balance
+       CAST(sum(balance_out) AS DOUBLE) / count(*) AS avg_balance
 FROM v WHERE balance_out IS NOT NULL GROUP BY account_rk, date_trunc('month', d)
 """)
 

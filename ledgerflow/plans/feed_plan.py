@@ -38,13 +38,23 @@ FAULT_COLUMNS = ["feed", "file_id", "row_no", "column_name", "rule"]
 class FeedPlan:
     """Lazy DataFrames describing the load of every file of one feed."""
 
-    def __init__(self, spec: TableSpec, files: DataFrame, lines: DataFrame, strict: bool = False):
+    def __init__(
+        self,
+        spec: TableSpec,
+        files: DataFrame,
+        lines: DataFrame,
+        strict: bool = False,
+        survivors: DataFrame | None = None,
+    ):
         """``strict`` refuses a file in which a parsed key occurs on two or more
-        line rows (exact repeats included) instead of keeping the highest row."""
+        line rows (exact repeats included) instead of keeping the highest row.
+        ``survivors`` supplies already materialized :attr:`survivors`."""
         self.spec = spec
         self.strict = strict
         self._all_files = files
         self._lines = lines
+        if survivors is not None:
+            self.__dict__["survivors"] = survivors
 
     # -- files ------------------------------------------------------------
     @cached_property
@@ -148,7 +158,3 @@ class FeedPlan:
         """The loaded table, one row per key, in the target schema."""
         return self.lineage.select(*typed_columns(self.spec))
 
-
-def load_order(df: DataFrame) -> list:
-    """Sort columns for arrival order."""
-    return [F.col("delivered_at"), F.col("file_id")]

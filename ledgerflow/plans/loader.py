@@ -8,8 +8,8 @@ touches), and appends one audit row, whatever the outcome.
 
 The fault verdicts of all pending files are computed up front by one
 set-based pass (:class:`~ledgerflow.plans.feed_plan.FeedPlan`), and so are the
-per-file survivors; the per-file loop then only moves each file's survivors
-into the target.  With ``commit="run"`` the loop collapses to a single merge of
+per-file survivors, written once partitioned by file; the per-file loop then
+only stages each file's rows and moves its survivors into the target.  With ``commit="run"`` the loop collapses to a single merge of
 all accepted files (exactly equal, since each upsert replaces whole rows),
 which is how a large backlog should be caught up.
 
@@ -19,20 +19,23 @@ independently: an error in one feed is recorded and never stops another.
 
 from __future__ import annotations
 
+import threading
 import traceback
+import uuid
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..banking import SPECS
 from ..operators.conform import typed_columns
 from ..operators.merge import upsert_marked
-from ..sources.warehouse import Warehouse, month_of, now_utc
+from ..sources.warehouse import Warehouse, month_of, now_utc, remove_own_folder
 from ..spec import TableSpec
+from ..sources.tables import feed_files
 from .feed_plan import FeedPlan
 
 
@@ -65,8 +68,6 @@ class FileBudget:
 
     def __init__(self, max_files: int | None):
         self.left = max_files
-        import threading
-
         self.lock = threading.Lock()
 
     def take(self) -> None:
@@ -78,39 +79,47 @@ class FileBudget:
             self.left -= 1
 
 
-def _first_faults(plan: FeedPlan) -> DataFrame:
+def _first_faults(faults: DataFrame) -> DataFrame:
     """Per refused file, a text naming its first fault (by row, then column)."""
-    f = plan.faults
-    first = f.groupBy("file_id").agg(
+    first = faults.groupBy("file_id").agg(
         F.min_by(
             F.struct("rule", "row_no", "column_name"),
             F.struct(F.coalesce("row_no", F.lit(-1)), F.coalesce("column_name", F.lit(""))),
         ).alias("first"),
         F.count(F.lit(1)).alias("n_faults"),
     )
-    return first.select(
-        "file_id",
-        F.concat(
-            F.lit("refused: "),
-            F.col("first.rule"),
-            F.when(F.col("first.row_no").isNotNull(), F.concat(F.lit(" fault at row "), F.col("first.row_no").cast("string")))
-            .otherwise(F.lit(" does not match the table")),
-            F.when(F.col("first.column_name").isNotNull(), F.concat(F.lit(", column "), F.col("first.column_name"))).otherwise(F.lit("")),
-            F.lit(" ("),
-            F.col("n_faults").cast("string"),
-            F.lit(" faults)"),
-        ).alias("condition"),
+    where = F.when(
+        F.col("first.row_no").isNotNull(), F.concat(F.lit(" fault at row "), F.col("first.row_no").cast("string"))
+    ).otherwise(F.lit(" does not match the table"))
+    column = F.when(
+        F.col("first.column_name").isNotNull(), F.concat(F.lit(", column "), F.col("first.column_name"))
+    ).otherwise(F.lit(""))
+    text = F.concat(
+        F.lit("refused: "), F.col("first.rule"), where, column,
+        F.lit(" ("), F.col("n_faults").cast("string"), F.lit(" faults)"),
     )
+    return first.select("file_id", text.alias("condition"))
 
 
-def pending_files(plan: FeedPlan, warehouse: Warehouse, skip_audited: bool) -> list[dict]:
-    """File facts of the feed in load order, optionally without files already audited."""
-    status = plan.file_status.join(_first_faults(plan), "file_id", "left")
-    if skip_audited:
+def pending_files(plan: FeedPlan, warehouse: Warehouse | None = None, skip_audited: bool = False) -> list[dict]:
+    """File facts of the feed in load order, optionally without files already audited.
+
+    Each dict has file_id, file_name, delivered_at, rows_read, keys, refused
+    and, for refused files, ``condition`` naming the first fault.
+    """
+    status = plan.file_status
+    if skip_audited and warehouse is not None:
         done = warehouse.audit().filter(F.col("table_name") == plan.spec.name).select("file_id")
         status = status.join(done, "file_id", "left_anti")
-    rows = status.orderBy("delivered_at", "file_id").collect()
-    return [r.asDict() for r in rows]
+    rows = [r.asDict() for r in status.orderBy("delivered_at", "file_id").collect()]
+    refused = [r["file_id"] for r in rows if r["refused"]]
+    texts = {}
+    if refused:
+        faults = plan.faults.filter(F.col("file_id").isin(refused))
+        texts = {r["file_id"]: r["condition"] for r in _first_faults(faults).collect()}
+    for r in rows:
+        r["condition"] = texts.get(r["file_id"])
+    return rows
 
 
 def load_feed(
@@ -134,43 +143,95 @@ def load_feed(
     repeat a key instead of keeping the highest row number.
     """
     warehouse.create_tables([spec])
-    plan = FeedPlan(spec, files, lines, strict=strict)
-    todo = pending_files(plan, warehouse, skip_audited)
+    catalog = feed_files(files, spec)
+    if skip_audited:
+        done = warehouse.audit().filter(F.col("table_name") == spec.name).select("file_id")
+        catalog = catalog.join(done, "file_id", "left_anti")
+    pending = [r[0] for r in catalog.select("file_id").collect()]
     result = FeedResult(spec.name)
-    if not todo:
+    if not pending:
         return result
-    survivors = plan.survivors.join(
-        spark.createDataFrame([(r["file_id"],) for r in todo if not r["refused"]], "file_id long"), "file_id", "left_semi"
-    ) if any(not r["refused"] for r in todo) else None
-    if survivors is not None:
-        survivors = survivors.select("file_id", *typed_columns(spec)).checkpoint(eager=True)
-    if commit == "run":
-        _load_run(spark, warehouse, spec, plan, lines, todo, survivors, result, budget, sql_step)
-    else:
-        for facts in todo:
-            _load_one(spark, warehouse, spec, lines, facts, survivors, result, budget, sql_step)
+    inputs = StagedFiles(spark, warehouse, spec, files, lines, pending, strict)
+    try:
+        todo = inputs.todo
+        if commit == "run":
+            _load_run(spark, warehouse, spec, inputs, todo, result, budget, sql_step)
+        else:
+            for facts in todo:
+                _load_one(spark, warehouse, spec, inputs, facts, result, budget, sql_step)
+    finally:
+        inputs.remove()
     return result
 
 
+class StagedFiles:
+    """Raw rows and per-key survivors of a run's pending files, each written once, by file.
+
+    Verdicts come from the written survivors, fault details are computed for
+    refused files only, and each file's step reads just its own partition,
+    however many files the run holds.  The folders belong to this run and are
+    removed after it.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        warehouse: Warehouse,
+        spec: TableSpec,
+        files: DataFrame,
+        lines: DataFrame,
+        pending: list[int],
+        strict: bool = False,
+    ):
+        self.spark = spark
+        self.spec = spec
+        self.root = warehouse.scratch_path(f"{spec.name}-{uuid.uuid4().hex[:12]}")
+        self.raw_path = f"{self.root}/raw"
+        self.rows_path = f"{self.root}/survivors"
+        ids = spark.createDataFrame([(i,) for i in pending], "file_id long")
+        catalog = feed_files(files, spec).join(ids, "file_id", "left_semi")
+        lines.join(ids, "file_id", "left_semi").write.partitionBy("file_id").parquet(self.raw_path)
+        raw = spark.read.schema(spec.line_schema).parquet(self.raw_path)
+        FeedPlan(spec, catalog, raw, strict=strict).survivors.write.partitionBy("file_id").parquet(self.rows_path)
+        survivors = spark.read.parquet(self.rows_path)
+        self.plan = FeedPlan(spec, catalog, raw, strict=strict, survivors=survivors)
+        self.todo = pending_files(self.plan)
+        part = Warehouse.partition_column(spec)
+        months = self.survivors().groupBy("file_id").agg(F.collect_set(month_of(part)).alias("m")).collect()
+        self.months = {r["file_id"]: list(r["m"]) for r in months}
+
+    def raw(self, file_id: int) -> DataFrame:
+        return self.spark.read.schema(self.spec.line_schema).parquet(self.raw_path).filter(F.col("file_id") == file_id)
+
+    def survivors(self, file_id: int | None = None) -> DataFrame:
+        """Typed one-row-per-key rows (with file_id) of one pending file, or of all."""
+        df = self.spark.read.parquet(self.rows_path).select("file_id", *typed_columns(self.spec))
+        return df if file_id is None else df.filter(F.col("file_id") == file_id)
+
+    def remove(self) -> None:
+        remove_own_folder(self.spark, self.root)
+
+
 def _apply_sql(spark: SparkSession, batch: DataFrame, sql_step: str | None, spec: TableSpec) -> DataFrame:
     if not sql_step:
         return batch
     return spark.sql(sql_step, staged=batch).select(*typed_columns(spec))
 
 
-def _load_one(spark, warehouse, spec, lines, facts, survivors, result, budget, sql_step) -> None:
+def _load_one(spark, warehouse, spec, inputs, facts, result, budget, sql_step) -> None:
     if budget is not None:
         budget.take()
     fid = facts["file_id"]
     start = now_utc()
     outcome = FileOutcome(fid, spec.name, facts["file_name"], "failed", int(facts["rows_read"]), int(facts["keys"]))
     try:
-        warehouse.replace_staging(spec, lines.filter(F.col("file_id") == fid))
+        warehouse.replace_staging(spec, inputs.raw(fid))
         if facts["refused"]:
             outcome.condition = facts["condition"] or "refused: header does not match the table"
         else:
-            batch = _apply_sql(spark, survivors.filter(F.col("file_id") == fid).drop("file_id"), sql_step, spec)
-            ins, upd = merge_batch(warehouse, spec, batch)
+            batch = _apply_sql(spark, inputs.survivors(fid).drop("file_id"), sql_step, spec)
+            months = None if sql_step else inputs.months.get(fid, [])
+            ins, upd = merge_batch(warehouse, spec, batch, months)
             outcome.status, outcome.inserted, outcome.updated = "success", ins, upd
             outcome.keys = ins + upd
             outcome.condition = (
@@ -184,42 +245,48 @@ def _load_one(spark, warehouse, spec, lines, facts, survivors, result, budget, s
     result.outcomes.append(outcome)
 
 
-def merge_batch(warehouse: Warehouse, spec: TableSpec, batch: DataFrame) -> tuple[int, int]:
-    """Upsert one-row-per-key ``batch`` into the target, rewriting only touched months.
+def merge_batch(warehouse: Warehouse, spec: TableSpec, batch: DataFrame, months: list | None = None) -> tuple[int, int]:
+    """Upsert one-row-per-key ``batch`` into the target, rewriting only the months it touches.
 
-    Returns (inserted, updated) key counts.
+    ``months`` lists those months when known; otherwise they are computed.
+    Returns (inserted, updated) key counts, observed while the merge is written.
     """
     part = warehouse.partition_column(spec)
-    months = [r[0] for r in batch.select(month_of(part).alias("m")).distinct().collect()]
+    if months is None:
+        months = [r[0] for r in batch.select(month_of(part).alias("m")).distinct().collect()]
     if not months:
         return 0, 0
     current = warehouse.stored(spec).filter(F.col("month").isin(months)).select(*spec.target_names)
-    merged = upsert_marked(current, batch.select(*spec.target_names), spec.key).checkpoint(eager=True)
-    counts = {r["_op"]: r["count"] for r in merged.groupBy("_op").count().collect()}
+    merged = upsert_marked(current, batch.select(*spec.target_names), spec.key)
+    seen = Observation(f"merge-{uuid.uuid4().hex[:8]}")
+    merged = merged.observe(
+        seen,
+        F.count_if(F.col("_op") == "insert").alias("inserted"),
+        F.count_if(F.col("_op") == "update").alias("updated"),
+    )
     warehouse.overwrite_months(spec, merged.drop("_op"))
-    return int(counts.get("insert", 0)), int(counts.get("update", 0))
+    counts = seen.get
+    return int(counts.get("inserted") or 0), int(counts.get("updated") or 0)
 
 
-def _load_run(spark, warehouse, spec, plan, lines, todo, survivors, result, budget, sql_step) -> None:
+def _load_run(spark, warehouse, spec, inputs, todo, result, budget, sql_step) -> None:
     """One merge for all pending files: same target and audit as loading them one by one."""
     start = now_utc()
     if budget is not None:
         for _ in todo:
             budget.take()
-    last = todo[-1]["file_id"]
-    warehouse.replace_staging(spec, lines.filter(F.col("file_id") == last))
-    outcomes = []
+    warehouse.replace_staging(spec, inputs.raw(todo[-1]["file_id"]))
     accepted = [r for r in todo if not r["refused"]]
     if accepted:
-        order = spark.createDataFrame(
-            [(r["file_id"], i) for i, r in enumerate(todo)], "file_id long, _load_rank int"
-        )
-        ranked = survivors.join(order, "file_id")
+        order = spark.createDataFrame([(r["file_id"], i) for i, r in enumerate(todo)], "file_id long, _load_rank int")
+        ranked = inputs.survivors().join(order, "file_id")
+        rest = [c for c in spec.target_names if c not in spec.key]
         batch = ranked.groupBy(*spec.key).agg(
-            F.max_by(F.struct(*[c for c in spec.target_names if c not in spec.key]), F.col("_load_rank")).alias("_v")
+            F.max_by(F.struct(*rest), F.col("_load_rank")).alias("_v")
         ).select(*spec.key, "_v.*")
         batch = _apply_sql(spark, batch.select(*spec.target_names), sql_step, spec)
         merge_batch(warehouse, spec, batch)
+    outcomes = []
     for r in todo:
         o = FileOutcome(r["file_id"], spec.name, r["file_name"], "failed" if r["refused"] else "success",
                         int(r["rows_read"]), int(r["keys"]))
@@ -232,6 +299,7 @@ def _load_run(spark, warehouse, spec, plan, lines, todo, survivors, result, budg
 
 
 def _audit(warehouse: Warehouse, spec: TableSpec, outcomes: list[FileOutcome], start) -> None:
+    """Append one audit row per outcome (one write)."""
     end = now_utc()
     rows = []
     for o in outcomes:
