@@ -38,25 +38,6 @@ def fold_latest(batches: DataFrame, key: Sequence[str], order: Sequence[str | Co
     return agg.select(*key, "_latest.*")
 
 
-def key_changes(before: DataFrame, batch: DataFrame, key: Sequence[str], values: Sequence[str]) -> DataFrame:
-    """Classify batch keys against a table: 'insert' (absent) or 'update' (present).
-
-    Returns key, op, ``changed`` (some value differs, NULL equal to NULL) and
-    the old values prefixed ``old_``.
-    """
-    old = before.select(*key, *[F.col(v).alias(f"old_{v}") for v in values], F.lit(True).alias("_present"))
-    joined = batch.join(old, list(key), "left")
-    changed = F.lit(False)
-    for v in values:
-        changed = changed | ~F.col(v).eqNullSafe(F.col(f"old_{v}"))
-    return joined.select(
-        *batch.columns,
-        *[f"old_{v}" for v in values],
-        F.when(F.col("_present"), F.lit("update")).otherwise(F.lit("insert")).alias("op"),
-        F.when(F.col("_present"), changed).otherwise(F.lit(True)).alias("changed"),
-    )
-
-
 def upsert_marked(target: DataFrame, batch: DataFrame, key: Sequence[str]) -> DataFrame:
     """Upsert as one full outer join on the key, marking each output row.
 

@@ -32,9 +32,6 @@ from ..operators.merge import fold_latest
 from ..spec import TableSpec
 from ..sources.tables import feed_files
 
-FAULT_COLUMNS = ["feed", "file_id", "row_no", "column_name", "rule"]
-
-
 class FeedPlan:
     """Lazy DataFrames describing the load of every file of one feed."""
 
@@ -53,6 +50,7 @@ class FeedPlan:
         self.strict = strict
         self._all_files = files
         self._lines = lines
+        self._materialized = survivors is not None
         if survivors is not None:
             self.__dict__["survivors"] = survivors
 
@@ -89,16 +87,32 @@ class FeedPlan:
         return file_survivors(self.parsed, self.spec.key)
 
     # -- verdicts ---------------------------------------------------------
+    @property
+    def _row_rules_only(self) -> bool:
+        """True when no rule looks at the surviving row (no required/length rule, not strict)."""
+        return not (self.spec.required or self.spec.text_limits or self.strict)
+
     @cached_property
     def file_status(self) -> DataFrame:
-        """Per catalog file: rows_read, keys, faulty, accepted, and load order facts."""
-        per_file = self.survivors.groupBy("file_id").agg(
-            F.sum("_rows").alias("rows_read"),
-            F.count(F.lit(1)).alias("keys"),
-            F.bool_or(F.col("_group_faulty") | (F.size("_survivor_faults") > 0) | self._repeated_key).alias(
-                "row_faulty"
-            ),
-        )
+        """Per catalog file: rows_read, keys, refused, and load order facts.
+
+        When every rule is row-level, verdicts combine per file straight from
+        the parsed rows (no shuffle by key); ``keys`` is then left NULL.
+        """
+        if self._row_rules_only and not self._materialized:
+            per_file = self.parsed.groupBy("file_id").agg(
+                F.count(F.lit(1)).alias("rows_read"),
+                F.lit(None).cast("long").alias("keys"),
+                F.bool_or(F.size("_row_faults") > 0).alias("row_faulty"),
+            )
+        else:
+            per_file = self.survivors.groupBy("file_id").agg(
+                F.sum("_rows").alias("rows_read"),
+                F.count(F.lit(1)).alias("keys"),
+                F.bool_or(
+                    F.col("_group_faulty") | (F.size("_survivor_faults") > 0) | self._repeated_key
+                ).alias("row_faulty"),
+            )
         return self.files.join(per_file, "file_id", "left").select(
             "file_id",
             "feed",
@@ -106,7 +120,7 @@ class FeedPlan:
             "delivered_at",
             "header_ok",
             F.coalesce("rows_read", F.lit(0)).cast("long").alias("rows_read"),
-            F.coalesce("keys", F.lit(0)).cast("long").alias("keys"),
+            F.coalesce("keys", F.when(F.col("rows_read").isNull(), F.lit(0))).cast("long").alias("keys"),
             (~F.col("header_ok") | F.coalesce("row_faulty", F.lit(False))).alias("refused"),
         )
 

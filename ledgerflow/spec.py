@@ -10,7 +10,7 @@ and checks are generic over specs; the six banking tables are six instances in
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 from pyspark.sql import types as T
 
@@ -114,12 +114,3 @@ class TableSpec:
     @property
     def text_limits(self) -> dict[str, int]:
         return {c.name: c.limit for c in self.columns if c.kind == TEXT and c.limit is not None}
-
-
-@dataclass(frozen=True)
-class Feed:
-    """A spec bound to its inputs: extract catalog rows and raw line rows."""
-
-    spec: TableSpec
-    sql: str | None = None
-    options: dict = field(default_factory=dict)
