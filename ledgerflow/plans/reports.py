@@ -344,9 +344,22 @@ def rejected_files(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def check_not_null(spark: SparkSession, folder: str) -> DataFrame:
-    """NULLs in required columns per file: key columns on every row, others on surviving rows."""
-    f = load_faults(spark, folder).filter(F.col("rule") == "required")
-    return f.groupBy("feed", "file_id", "column_name").agg(F.count(F.lit(1)).alias("null_rows"))
+    """NULLs in required columns per file: key columns on every row, others on surviving rows.
+
+    Each feed's fault arrays are narrowed to the 'required' rule before they
+    are exploded, which keeps the plan small for the optimizer.
+    """
+    parts = []
+    for p in _plans(spark, folder):
+        def required(col: str) -> F.Column:
+            return F.explode(F.filter(col, lambda x: x["rule"] == "required")).alias("f")
+
+        rows = p.parsed.select("file_id", "row_no", required("_row_faults"))
+        surv = p.survivors.select("file_id", "row_no", required("_survivor_faults"))
+        hits = rows.unionByName(surv).select("file_id", "row_no", F.col("f.column_name").alias("column_name")).distinct()
+        counts = hits.groupBy("file_id", "column_name").agg(F.count(F.lit(1)).alias("null_rows"))
+        parts.append(counts.select(F.lit(p.spec.name).alias("feed"), "file_id", "column_name", "null_rows"))
+    return _union(parts)
 
 
 def check_max_length(spark: SparkSession, folder: str) -> DataFrame:
@@ -435,3 +448,289 @@ SELECT l.file_id, l.row_no, nullif(l.on_date, '') AS on_date, nullif(l.account_r
        nullif(l.currency_rk, '') AS currency_rk, nullif(l.balance_out, '') AS balance_out
 FROM balance_lines l JOIN extract_files f ON f.file_id = l.file_id AND f.feed = 'ft_balance_f'
 """
+
+
+# -- reference SQL (DuckDB) ---------------------------------------------------
+def _parsed(expr_sql: str, kind: str, spec_col=None) -> str:
+    from .sqltext import sql_date, sql_decimal, sql_integer, sql_null_tokens
+
+    text = sql_null_tokens(expr_sql)
+    if kind == "date":
+        return sql_date(text)
+    if kind == "integer":
+        return sql_integer(text)
+    return sql_decimal(text, spec_col)
+
+
+def _tokens_or_null(col: str) -> str:
+    from .sqltext import _TOKENS
+
+    return f"({col} IS NULL OR {col} IN ({_TOKENS}))"
+
+
+_BAL_DATE = _parsed("on_date", "date")
+_POST_DATE = _parsed("oper_date", "date")
+
+DISTINCT_ON_KEY_SQL = f"""
+WITH p AS (
+  SELECT DISTINCT file_id, row_no, {_BAL_DATE} AS on_date, {_parsed("account_rk", "integer")} AS account_rk,
+         {_parsed("currency_rk", "integer")} AS currency_rk,
+         {_parsed("balance_out", "decimal", BALANCES.column("balance_out"))} AS balance_out
+  FROM balance_lines),
+r AS (SELECT *, row_number() OVER (PARTITION BY file_id, on_date, account_rk ORDER BY row_no DESC) AS rn
+      FROM p WHERE on_date IS NOT NULL AND account_rk IS NOT NULL)
+SELECT file_id, on_date, account_rk, currency_rk, balance_out, row_no FROM r WHERE rn = 1
+"""
+
+PARSE_DATES_SQL = f"""
+SELECT DISTINCT 'ft_balance_f' AS feed, file_id, row_no, on_date AS raw, {_BAL_DATE} AS parsed,
+       ({_BAL_DATE} IS NOT NULL OR {_tokens_or_null("on_date")}) AS ok
+FROM balance_lines
+UNION ALL
+SELECT DISTINCT 'ft_posting_f', file_id, row_no, oper_date, {_POST_DATE},
+       ({_POST_DATE} IS NOT NULL OR {_tokens_or_null("oper_date")})
+FROM posting_lines
+"""
+
+LATE_ROWS_SQL = f"""
+WITH d AS (
+  SELECT DISTINCT 'ft_balance_f' AS feed, file_id, row_no, {_BAL_DATE} AS d FROM balance_lines
+  UNION ALL
+  SELECT DISTINCT 'ft_posting_f', file_id, row_no, {_POST_DATE} FROM posting_lines),
+j AS (SELECT d.file_id, d.feed, d.d, d.d < f.period_start AS b, d.d > f.period_end AS a
+      FROM d JOIN extract_files f ON f.file_id = d.file_id WHERE d.d IS NOT NULL)
+SELECT file_id, feed, count(*) FILTER (WHERE b) AS before, count(*) FILTER (WHERE a) AS after, min(d) AS earliest
+FROM j GROUP BY file_id, feed HAVING count(*) FILTER (WHERE a OR b) > 0
+"""
+
+_FORM = (
+    "CASE WHEN {v} IS NULL OR {v} IN ({t}) THEN 'null_like' "
+    "WHEN regexp_full_match({v}, '[0-9]{{2}}\\.[0-9]{{2}}\\.[0-9]{{4}}') THEN 'day_first' "
+    "WHEN regexp_full_match({v}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') THEN 'iso' ELSE 'other' END"
+)
+
+
+def _form(v: str) -> str:
+    from .sqltext import _TOKENS
+
+    return _FORM.format(v=v, t=_TOKENS)
+
+
+DATE_FORM_MIX_SQL = f"""
+WITH acc AS (SELECT DISTINCT file_id, row_no, data_actual_date, data_actual_end_date FROM account_lines),
+v AS (
+  SELECT file_id, {_form("on_date")} AS form FROM (SELECT DISTINCT file_id, row_no, on_date FROM balance_lines)
+  UNION ALL SELECT file_id, {_form("oper_date")} FROM (SELECT DISTINCT file_id, row_no, oper_date FROM posting_lines)
+  UNION ALL SELECT file_id, {_form("data_actual_date")} FROM acc
+  UNION ALL SELECT file_id, {_form("data_actual_end_date")} FROM acc),
+c AS (SELECT file_id, count(*) FILTER (WHERE form = 'day_first') AS day_first, count(*) FILTER (WHERE form = 'iso') AS iso,
+             count(*) FILTER (WHERE form = 'null_like') AS null_like, count(*) FILTER (WHERE form = 'other') AS other
+      FROM v GROUP BY file_id)
+SELECT f.file_id, coalesce(day_first, 0) AS day_first, coalesce(iso, 0) AS iso,
+       coalesce(null_like, 0) AS null_like, coalesce(other, 0) AS other
+FROM extract_files f LEFT JOIN c ON c.file_id = f.file_id
+WHERE f.feed IN ('ft_balance_f', 'ft_posting_f', 'md_account_d')
+"""
+
+MOSCOW_TIME_SQL = """
+SELECT file_id, CAST(timezone('Europe/Moscow', delivered_at) AS TIMESTAMP) AS delivered_local,
+       CAST(timezone('Europe/Moscow', delivered_at) AS DATE) AS delivered_day
+FROM extract_files
+"""
+
+REPEATED_ROWS_SQL = "\nUNION ALL\n".join(
+    f"""SELECT n.file_id, '{spec.name}' AS feed, n.rows, d.distinct_rows, n.rows - d.distinct_rows AS repeats
+FROM (SELECT file_id, count(*) AS rows FROM {spec.line_table} GROUP BY file_id) n
+JOIN (SELECT file_id, count(*) AS distinct_rows FROM (SELECT DISTINCT * FROM {spec.line_table}) GROUP BY file_id) d
+  ON d.file_id = n.file_id
+WHERE n.rows > d.distinct_rows"""
+    for spec in SPECS.values()
+)
+
+
+def _null_token_counts() -> str:
+    written = ", ".join("'" + t + "'" for t in NULL_TOKENS if t)
+    parts = []
+    for spec in SPECS.values():
+        for c in spec.value_names:
+            parts.append(
+                f"SELECT '{spec.name}' AS feed, '{c}' AS column_name, count(*) FILTER (WHERE {c} IS NULL) AS missing, "
+                f"count(*) FILTER (WHERE {c} = '') AS empty, count(*) FILTER (WHERE {c} IN ({written})) AS tokens, "
+                f"count(*) FILTER (WHERE {c} IS NULL OR {c} = '' OR {c} IN ({written})) AS null_total "
+                f"FROM {spec.line_table}"
+            )
+    return "\nUNION ALL\n".join(parts)
+
+
+NULL_TOKENS_SQL = _null_token_counts()
+
+
+def _bind_by_position() -> str:
+    parts = []
+    for spec in SPECS.values():
+        short = " OR ".join(f"{c} IS NULL" for c in spec.value_names)
+        parts.append(f"SELECT file_id, ({short}) AS short, surplus FROM {spec.line_table}")
+    lines = "\n  UNION ALL\n  ".join(parts)
+    return f"""
+WITH l AS (
+  {lines}),
+c AS (SELECT file_id, count(*) AS rows, count(*) FILTER (WHERE short) AS short_rows,
+             count(*) FILTER (WHERE surplus = '') AS trailing_delimiter,
+             count(*) FILTER (WHERE surplus <> '') AS surplus_rows
+      FROM l GROUP BY file_id)
+SELECT f.file_id, f.feed, coalesce(rows, 0) AS rows, coalesce(short_rows, 0) AS short_rows,
+       coalesce(trailing_delimiter, 0) AS trailing_delimiter, coalesce(surplus_rows, 0) AS surplus_rows
+FROM extract_files f LEFT JOIN c ON c.file_id = f.file_id
+"""
+
+
+BIND_BY_POSITION_SQL = _bind_by_position()
+
+
+def _cast_to_schema() -> str:
+    from .sqltext import sql_null_tokens, sql_value
+
+    cols = BALANCES.columns
+    vals = ", ".join(f"{sql_value('t_' + c.name, c)} AS {c.name}" for c in cols)
+    toks = ", ".join(f"{sql_null_tokens(c.name)} AS t_{c.name}" for c in cols)
+    bad = " + ".join(f"CAST(t_{c.name} IS NOT NULL AND {c.name} IS NULL AS INTEGER)" for c in cols)
+    return f"""
+WITH t AS (SELECT DISTINCT file_id, row_no, surplus, {toks} FROM balance_lines),
+v AS (SELECT *, {vals} FROM t)
+SELECT file_id, row_no, on_date, account_rk, currency_rk, balance_out,
+       CAST({bad} + CAST(coalesce(surplus <> '', false) AS INTEGER) AS INTEGER) AS bad_fields
+FROM v
+"""
+
+
+CAST_TO_SCHEMA_SQL = _cast_to_schema()
+
+
+def _csv_infer_schema() -> str:
+    from .sqltext import _TOKENS
+
+    parts = []
+    for spec in SPECS.values():
+        for c in spec.value_names:
+            miss = f"({c} IS NULL OR {c} IN ({_TOKENS}))"
+            parts.append(
+                f"SELECT file_id, '{c}' AS column_name, count(*) FILTER (WHERE {miss}) AS missing, "
+                f"count(*) FILTER (WHERE NOT {miss} AND NOT regexp_full_match({c}, '[+-]?[0-9]+')) AS not_int, "
+                f"count(*) FILTER (WHERE NOT {miss} AND NOT regexp_full_match({c}, '[+-]?[0-9]+(\\.[0-9]*)?') "
+                f"AND {c} <> 'nan') AS not_num, "
+                f"count(*) FILTER (WHERE NOT {miss} AND regexp_matches({c}, '^0[0-9]')) AS zeros "
+                f"FROM {spec.line_table} GROUP BY file_id"
+            )
+    union = "\n  UNION ALL\n  ".join(parts)
+    return f"""
+WITH c AS (
+  {union}),
+i AS (SELECT *, CASE WHEN missing = 0 AND not_int = 0 THEN 'integer' WHEN not_num = 0 THEN 'float' ELSE 'text' END
+               AS inferred FROM c)
+SELECT file_id, column_name, inferred, CASE WHEN inferred <> 'text' THEN zeros ELSE 0 END AS lost_zeros FROM i
+"""
+
+
+CSV_INFER_SCHEMA_SQL = _csv_infer_schema()
+
+
+def _normalize_headers() -> str:
+    rest = "list_transform(string_split(header, ';')[2:], lambda x: lower(x))"
+    keep = ", ".join(f"'{s.name}'" for s in SPECS.values() if s.keep_id)
+    expected = " ".join(
+        f"WHEN '{s.name}' THEN [{', '.join(repr(n) for n in s.expected_header)}]" for s in SPECS.values()
+    )
+    return f"""
+SELECT file_id, feed,
+       CASE WHEN feed IN ({keep}) THEN list_concat(['id'], {rest}) ELSE {rest} END AS columns,
+       coalesce({rest} = CASE feed {expected} END, false) AS header_ok
+FROM extract_files
+"""
+
+
+NORMALIZE_HEADERS_SQL = _normalize_headers()
+
+
+def _with_faults(body: str) -> str:
+    from .sqltext import faults_cte
+
+    return "WITH " + faults_cte(SPECS.values()) + "\n" + body
+
+
+LOAD_FAULTS_SQL = _with_faults("SELECT * FROM faults")
+
+REJECTED_FILES_SQL = _with_faults("""
+SELECT f.file_id, e.feed, e.file_name, list_sort(list(DISTINCT f.rule)) AS rules,
+       count(DISTINCT f.row_no) AS fault_rows
+FROM faults f JOIN extract_files e ON e.file_id = f.file_id
+GROUP BY f.file_id, e.feed, e.file_name
+""")
+
+CHECK_NOT_NULL_SQL = _with_faults("""
+SELECT feed, file_id, column_name, count(*) AS null_rows FROM faults WHERE rule = 'required'
+GROUP BY feed, file_id, column_name
+""")
+
+
+def _check_max_length() -> str:
+    from .sqltext import parsed_rows_sql
+
+    ctes, parts = [], []
+    for spec in SPECS.values():
+        if not spec.text_limits:
+            continue
+        p = f"{spec.name}__"
+        ctes.append(parsed_rows_sql(spec, p))
+        for c, n in spec.text_limits.items():
+            parts.append(
+                f"SELECT '{spec.name}' AS feed, file_id, '{c}' AS column_name, "
+                f"count(*) FILTER (WHERE length(rtrim(t_{c}, ' ')) > {n}) AS too_long, "
+                f"count(*) FILTER (WHERE length(t_{c}) > {n} AND length(rtrim(t_{c}, ' ')) <= {n}) AS cut "
+                f"FROM {p}ranked WHERE rn = 1 AND t_{c} IS NOT NULL GROUP BY file_id"
+            )
+    union = "\n  UNION ALL\n  ".join(parts)
+    return "WITH " + ",".join(ctes) + f""",
+c AS (
+  {union})
+SELECT * FROM c WHERE too_long + cut > 0"""
+
+
+CHECK_MAX_LENGTH_SQL = _check_max_length()
+
+
+def _file_totals() -> str:
+    from .sqltext import sql_null_tokens
+
+    credit = _parsed("credit_amount", "decimal", POSTINGS.column("credit_amount"))
+    debet = _parsed("debet_amount", "decimal", POSTINGS.column("debet_amount"))
+    return f"""
+WITH n AS (SELECT file_id, count(*) AS rows FROM posting_lines GROUP BY file_id),
+d AS (SELECT DISTINCT file_id, row_no, oper_date, credit_amount, debet_amount FROM posting_lines),
+p AS (SELECT file_id, row_no, {_POST_DATE} AS od, {credit} AS c, {debet} AS dd,
+             {sql_null_tokens("credit_amount")} AS tc, {sql_null_tokens("debet_amount")} AS td FROM d),
+a AS (SELECT file_id, count(*) AS postings, sum(c) AS credit_total, sum(dd) AS debet_total,
+             count(*) FILTER (WHERE tc IS NOT NULL AND c IS NULL) + count(*) FILTER (WHERE td IS NOT NULL AND dd IS NULL)
+               AS unparsed,
+             min(od) AS dates_from, max(od) AS dates_to
+      FROM p GROUP BY file_id)
+SELECT f.file_id, coalesce(n.rows, 0) AS rows, coalesce(a.postings, 0) AS postings,
+       CAST(a.credit_total AS DECIMAL(38,4)) AS credit_total, CAST(a.debet_total AS DECIMAL(38,4)) AS debet_total,
+       coalesce(a.unparsed, 0) AS unparsed, a.dates_from, a.dates_to
+FROM extract_files f LEFT JOIN n ON n.file_id = f.file_id LEFT JOIN a ON a.file_id = f.file_id
+WHERE f.feed = 'ft_posting_f'
+"""
+
+
+FILE_TOTALS_SQL = _file_totals()
+
+FILE_ARRIVAL_MONITOR_SQL = _with_faults("""
+, f AS (
+  SELECT feed, CAST(timezone('UTC', delivered_at) AS DATE) AS day,
+         row_number() OVER (PARTITION BY file_name ORDER BY delivered_at, file_id) > 1 AS resent,
+         CAST(timezone('UTC', delivered_at) AS DATE) - period_end > 1 AS late,
+         file_id IN (SELECT file_id FROM faults) AS refused
+  FROM extract_files)
+SELECT feed, day, count(*) AS files, count(*) FILTER (WHERE resent) AS resent,
+       count(*) FILTER (WHERE late) AS late, count(*) FILTER (WHERE refused) AS refused
+FROM f GROUP BY feed, day
+""")

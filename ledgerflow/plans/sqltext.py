@@ -147,3 +147,29 @@ def with_loaded(specs: dict[str, TableSpec], body: str) -> str:
     ctes = ",".join(loaded_cte(spec, alias) for alias, spec in specs.items())
     sep = "\n" if body.lstrip().upper().startswith("SELECT") else ",\n"
     return "WITH " + ctes + sep + body
+
+
+def faults_cte(specs, name: str = "faults") -> str:
+    """CTEs ending in ``<name>``: every refusing fault of every file of the given feeds."""
+    parts, ctes = [], []
+    for spec in specs:
+        p = f"{spec.name}__"
+        ctes.append(parsed_rows_sql(spec, p))
+        feed = f"'{spec.name}'"
+        sel = f"SELECT {feed} AS feed, file_id, row_no"
+        parts.append(f"SELECT {feed} AS feed, file_id, CAST(NULL AS BIGINT) AS row_no, CAST(NULL AS VARCHAR) AS column_name, "
+                     f"'header' AS rule FROM {p}files WHERE NOT header_ok")
+        parts.append(f"{sel}, 'surplus', 'surplus' FROM {p}parsed WHERE coalesce(surplus <> '', false)")
+        if spec.keep_id:
+            parts.append(f"{sel}, 'id', 'integer' FROM {p}parsed WHERE id IS NULL")
+        for c in spec.columns:
+            if c.kind != TEXT:
+                parts.append(f"{sel}, '{c.name}', '{c.kind}' FROM {p}parsed WHERE t_{c.name} IS NOT NULL AND {c.name} IS NULL")
+            if c.name in spec.key:
+                parts.append(f"{sel}, '{c.name}', 'required' FROM {p}parsed WHERE t_{c.name} IS NULL")
+            elif c.name in spec.required:
+                parts.append(f"{sel}, '{c.name}', 'required' FROM {p}ranked WHERE rn = 1 AND t_{c.name} IS NULL")
+            if c.kind == TEXT and c.limit is not None:
+                parts.append(f"{sel}, '{c.name}', 'length' FROM {p}ranked "
+                             f"WHERE rn = 1 AND length(rtrim(t_{c.name}, ' ')) > {c.limit}")
+    return ",".join(ctes) + f",\n{name} AS (\n  " + "\n  UNION\n  ".join(parts) + ")"
