@@ -19,6 +19,7 @@ from ..operators.conform import parse_lines
 from ..operators.dedup import distinct_on
 from ..sources.tables import extract_files, line_rows
 from .feed_plan import FeedPlan
+from .sqltext import accepted_sql, parsed_rows_sql, with_loaded
 
 BALANCE_VALUES = ["currency_rk", "balance_out"]
 
@@ -161,3 +162,87 @@ def merge_stats_query(spark: SparkSession, folder: str) -> DataFrame:
 
 def resend_diff_query(spark: SparkSession, folder: str) -> DataFrame:
     return resend_diff(extract_files(spark, folder), line_rows(spark, folder, BALANCES))
+
+
+# -- reference SQL (DuckDB) ---------------------------------------------------
+def _accepted_survivors(spec, p: str) -> str:
+    """CTEs of one feed ending in ``<p>surv``: survivors of accepted files with arrival time."""
+    return (
+        parsed_rows_sql(spec, p) + "," + accepted_sql(p) + f""",
+{p}surv AS (SELECT r.*, a.delivered_at FROM {p}ranked r JOIN {p}accepted a ON a.file_id = r.file_id WHERE r.rn = 1)"""
+    )
+
+
+BALANCE_CHANGE_HISTORY_SQL = "WITH " + _accepted_survivors(BALANCES, "b__") + """,
+v AS (SELECT on_date, account_rk, count(*) AS versions
+      FROM (SELECT DISTINCT on_date, account_rk, currency_rk, balance_out FROM b__surv) GROUP BY on_date, account_rk)
+SELECT s.on_date, s.account_rk, count(*) AS files, any_value(v.versions) AS versions,
+       first(s.file_id ORDER BY s.delivered_at, s.file_id) AS first_file_id,
+       last(s.file_id ORDER BY s.delivered_at, s.file_id) AS last_file_id
+FROM b__surv s JOIN v ON v.on_date = s.on_date AND v.account_rk = s.account_rk
+GROUP BY s.on_date, s.account_rk
+"""
+
+ROW_LINEAGE_SQL = with_loaded({"bal": BALANCES}, """
+SELECT b.on_date, b.account_rk, b.file_id, b.row_no, f.file_name, f.delivered_at
+FROM bal b JOIN extract_files f ON f.file_id = b.file_id
+""")
+
+BALANCE_CHANGE_FEED_SQL = "WITH " + _accepted_survivors(BALANCES, "b__") + """,
+w AS (SELECT *, lag(file_id) OVER k AS prev_file,
+             lag(currency_rk) OVER k AS old_currency_rk, lag(balance_out) OVER k AS old_balance_out
+      FROM b__surv WINDOW k AS (PARTITION BY on_date, account_rk ORDER BY delivered_at, file_id))
+SELECT file_id, on_date, account_rk,
+       CASE WHEN prev_file IS NULL THEN 'insert' ELSE 'update' END AS op,
+       old_currency_rk, old_balance_out, currency_rk AS new_currency_rk, balance_out AS new_balance_out
+FROM w
+WHERE prev_file IS NULL OR currency_rk IS DISTINCT FROM old_currency_rk OR balance_out IS DISTINCT FROM old_balance_out
+"""
+
+
+def _merge_stats_sql() -> str:
+    ctes, parts = [], []
+    for spec in SPECS.values():
+        p = f"{spec.name}__"
+        key = ", ".join(spec.key)
+        ctes.append(_accepted_survivors(spec, p))
+        ctes.append(f"""
+{p}firsts AS (SELECT file_id, row_number() OVER (PARTITION BY {key} ORDER BY delivered_at, file_id) = 1 AS new
+              FROM {p}surv)""")
+        parts.append(f"""SELECT a.file_id, '{spec.name}' AS feed,
+       (SELECT count(*) FROM {spec.line_table} l WHERE l.file_id = a.file_id) AS rows_read,
+       (SELECT count(*) FROM {p}firsts x WHERE x.file_id = a.file_id) AS keys,
+       (SELECT count(*) FROM {p}firsts x WHERE x.file_id = a.file_id AND x.new) AS inserted,
+       (SELECT count(*) FROM {p}firsts x WHERE x.file_id = a.file_id AND NOT x.new) AS updated
+FROM {p}accepted a""")
+    return "WITH " + ",".join(ctes) + "\n" + "\nUNION ALL\n".join(parts)
+
+
+MERGE_STATS_SQL = _merge_stats_sql()
+
+
+def _resend_diff_sql() -> str:
+    from .reports import DISTINCT_ON_KEY_SQL
+
+    return f"""
+WITH k AS ({DISTINCT_ON_KEY_SQL}),
+f AS (SELECT file_id, lag(file_id) OVER (PARTITION BY file_name ORDER BY delivered_at, file_id) AS prev_id
+      FROM extract_files WHERE feed = 'ft_balance_f'),
+pairs AS (SELECT * FROM f WHERE prev_id IS NOT NULL),
+n AS (SELECT k.* FROM k JOIN pairs p ON p.file_id = k.file_id),
+o AS (SELECT p.file_id, k.on_date, k.account_rk, k.currency_rk, k.balance_out FROM k JOIN pairs p ON p.prev_id = k.file_id),
+j AS (SELECT coalesce(n.file_id, o.file_id) AS file_id, coalesce(n.on_date, o.on_date) AS on_date,
+             coalesce(n.account_rk, o.account_rk) AS account_rk, n.file_id IS NOT NULL AS in_new, o.file_id IS NOT NULL AS in_old,
+             o.currency_rk AS old_currency_rk, n.currency_rk AS new_currency_rk,
+             o.balance_out AS old_balance_out, n.balance_out AS new_balance_out
+      FROM n FULL OUTER JOIN o ON n.file_id = o.file_id AND n.on_date = o.on_date AND n.account_rk = o.account_rk)
+SELECT file_id, on_date, account_rk,
+       CASE WHEN NOT in_old THEN 'added' WHEN NOT in_new THEN 'removed' ELSE 'changed' END AS change,
+       old_currency_rk, new_currency_rk, old_balance_out, new_balance_out
+FROM j
+WHERE NOT in_old OR NOT in_new OR old_currency_rk IS DISTINCT FROM new_currency_rk
+   OR old_balance_out IS DISTINCT FROM new_balance_out
+"""
+
+
+RESEND_DIFF_SQL = _resend_diff_sql()

@@ -160,3 +160,68 @@ def custom_sql_step(spark: SparkSession, folder: str) -> DataFrame:
     """Balance load with caller SQL between staging and upsert (here: skip rows without an amount)."""
     wh, _ = run_load(spark, folder, BALANCES, sql_step=KEEP_KNOWN_BALANCES_STEP)
     return wh.target(BALANCES)
+
+
+# -- reference SQL (DuckDB) ---------------------------------------------------
+def _feed_summary_sql() -> str:
+    from .sqltext import loaded_cte
+
+    ctes, parts = [], []
+    for spec in (BALANCES, POSTINGS, ACCOUNTS, CURRENCIES, RATES, LEDGER):
+        alias = "t_" + spec.name
+        ctes.append(loaded_cte(spec, alias))
+        p = f"{alias}__"
+        parts.append(f"""SELECT '{spec.name}' AS feed,
+       (SELECT count(*) FROM extract_files WHERE feed = '{spec.name}') AS files,
+       (SELECT count(*) FROM {p}accepted) AS accepted,
+       (SELECT count(*) FROM extract_files WHERE feed = '{spec.name}') - (SELECT count(*) FROM {p}accepted) AS refused,
+       (SELECT count(*) FROM {alias}) AS target_rows""")
+    return "WITH " + ",".join(ctes) + "\n" + "\nUNION ALL\n".join(parts)
+
+
+# Reference SQL: per feed, files, accepted, refused and loaded rows after a full load.
+FEED_SUMMARY_SQL = _feed_summary_sql()
+
+# Reference SQL: the staging table holds the raw rows of the last balance file attempted.
+STAGE_REPLACE_SQL = """
+WITH last AS (SELECT file_id FROM extract_files WHERE feed = 'ft_balance_f'
+              ORDER BY delivered_at DESC, file_id DESC LIMIT 1)
+SELECT row_no, on_date, account_rk, currency_rk, balance_out, surplus
+FROM balance_lines WHERE file_id = (SELECT file_id FROM last)
+"""
+
+
+def _keep_known_balances_sql() -> str:
+    from .sqltext import accepted_sql, parsed_rows_sql
+
+    p = "b__"
+    return "WITH " + parsed_rows_sql(BALANCES, p) + "," + accepted_sql(p) + f""",
+s AS (SELECT r.*, a.delivered_at FROM {p}ranked r JOIN {p}accepted a ON a.file_id = r.file_id
+      WHERE r.rn = 1 AND r.balance_out IS NOT NULL),
+f AS (SELECT *, row_number() OVER (PARTITION BY on_date, account_rk ORDER BY delivered_at DESC, file_id DESC) AS fr FROM s)
+SELECT on_date, account_rk, currency_rk, balance_out FROM f WHERE fr = 1
+"""
+
+
+# Reference SQL: the balance load whose custom step skips rows without an amount.
+KEEP_KNOWN_BALANCES_SQL = _keep_known_balances_sql()
+
+
+def _strict_balances_sql() -> str:
+    from .sqltext import accepted_sql, parsed_rows_sql, sql_date, sql_integer, sql_null_tokens
+
+    p = "b__"
+    day = sql_date(sql_null_tokens("on_date"))
+    acct = sql_integer(sql_null_tokens("account_rk"))
+    return "WITH " + parsed_rows_sql(BALANCES, p) + "," + accepted_sql(p) + f""",
+repeated AS (SELECT DISTINCT file_id FROM (
+               SELECT file_id, {day} AS d, {acct} AS a FROM balance_lines) GROUP BY file_id, d, a HAVING count(*) > 1),
+s AS (SELECT r.*, a.delivered_at FROM {p}ranked r JOIN {p}accepted a ON a.file_id = r.file_id
+      WHERE r.rn = 1 AND r.file_id NOT IN (SELECT file_id FROM repeated)),
+f AS (SELECT *, row_number() OVER (PARTITION BY on_date, account_rk ORDER BY delivered_at DESC, file_id DESC) AS fr FROM s)
+SELECT on_date, account_rk, currency_rk, balance_out FROM f WHERE fr = 1
+"""
+
+
+# Reference SQL: the strict balance load (files repeating a key are refused).
+STRICT_BALANCES_SQL = _strict_balances_sql()
