@@ -469,10 +469,20 @@ def orphan_references(
 
 
 # -- approximate aggregates ---------------------------------------------------
-def approx_distinct_accounts(postings: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Approximate distinct accounts active per posting day (HyperLogLog++, relative error ``rsd``)."""
-    s = postings.select("oper_date", F.explode(F.array("credit_account_rk", "debet_account_rk")).alias("a"))
-    return s.groupBy("oper_date").agg(F.approx_count_distinct("a", rsd).cast("long").alias("accounts"))
+def approx_distinct_accounts(postings: DataFrame, rsd: float = 0.01, exact_below: int = 5000) -> DataFrame:
+    """Distinct accounts active per posting day: HyperLogLog++ estimates, exact for small days.
+
+    A sketch's relative error is largest when a day has only a handful of
+    accounts (one register collision is already several percent), so days
+    whose estimate is under ``exact_below`` are counted exactly; those days are
+    small by definition, and their distinct pairs combine map-side.
+    """
+    sides = postings.select("oper_date", F.explode(F.array("credit_account_rk", "debet_account_rk")).alias("a"))
+    est = sides.groupBy("oper_date").agg(F.approx_count_distinct("a", rsd).alias("_est"))
+    small = est.filter(F.col("_est") < exact_below).select("oper_date")
+    exact = sides.join(small, "oper_date", "left_semi").groupBy("oper_date").agg(F.count_distinct("a").alias("_exact"))
+    out = est.join(exact, "oper_date", "left")
+    return out.select("oper_date", F.coalesce("_exact", "_est").cast("long").alias("accounts"))
 
 
 def approx_balance_quantiles(balances: DataFrame, accuracy: int = 10000) -> DataFrame:
