@@ -36,20 +36,3 @@ def fold_latest(batches: DataFrame, key: Sequence[str], order: Sequence[str | Co
     rest = [c for c in batches.columns if c not in key]
     agg = batches.groupBy(*key).agg(F.max_by(F.struct(*rest), F.struct(*order_cols)).alias("_latest"))
     return agg.select(*key, "_latest.*")
-
-
-def upsert_marked(target: DataFrame, batch: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Upsert as one full outer join on the key, marking each output row.
-
-    Returns the target's columns plus ``_op``: 'kept' (target row untouched),
-    'insert' (new key) or 'update' (key replaced in full by the batch row).
-    """
-    cols = [c for c in target.columns if c not in key]
-    t = target.select(*key, *[F.col(c).alias(f"_t_{c}") for c in cols], F.lit(True).alias("_in_t"))
-    b = batch.select(*key, *[F.col(c).alias(f"_b_{c}") for c in cols], F.lit(True).alias("_in_b"))
-    j = t.join(b, list(key), "full_outer")
-    in_b = F.coalesce(F.col("_in_b"), F.lit(False))
-    in_t = F.coalesce(F.col("_in_t"), F.lit(False))
-    values = [F.when(in_b, F.col(f"_b_{c}")).otherwise(F.col(f"_t_{c}")).alias(c) for c in cols]
-    op = F.when(~in_b, F.lit("kept")).when(in_t, F.lit("update")).otherwise(F.lit("insert"))
-    return j.select(*key, *values, op.alias("_op")).select(*target.columns, "_op")

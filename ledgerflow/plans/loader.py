@@ -32,7 +32,6 @@ from pyspark.sql import types as T
 
 from ..banking import SPECS
 from ..operators.conform import typed_columns
-from ..operators.merge import upsert_marked
 from ..sources.warehouse import Warehouse, month_of, now_utc, remove_own_folder
 from ..spec import TableSpec
 from ..sources.tables import feed_files
@@ -248,25 +247,29 @@ def _load_one(spark, warehouse, spec, inputs, facts, result, budget, sql_step) -
 def merge_batch(warehouse: Warehouse, spec: TableSpec, batch: DataFrame, months: list | None = None) -> tuple[int, int]:
     """Upsert one-row-per-key ``batch`` into the target, rewriting only the months it touches.
 
-    ``months`` lists those months when known; otherwise they are computed.
-    Returns (inserted, updated) key counts, observed while the merge is written.
+    Target rows of those months whose key is not in the batch are kept and the
+    batch rows are added (an anti-join on the batch's keys, which Spark
+    broadcasts when they are small, so the target is not shuffled).
+    ``months`` lists the touched months when known; otherwise they are
+    computed.  Returns (inserted, updated) key counts, observed while the
+    merge is written.
     """
     part = warehouse.partition_column(spec)
     if months is None:
         months = [r[0] for r in batch.select(month_of(part).alias("m")).distinct().collect()]
     if not months:
         return 0, 0
+    tag = uuid.uuid4().hex[:8]
+    seen_current, seen_kept, seen_batch = (Observation(f"{n}-{tag}") for n in ("current", "kept", "batch"))
+    one = F.count(F.lit(1)).alias("n")
     current = warehouse.stored(spec).filter(F.col("month").isin(months)).select(*spec.target_names)
-    merged = upsert_marked(current, batch.select(*spec.target_names), spec.key)
-    seen = Observation(f"merge-{uuid.uuid4().hex[:8]}")
-    merged = merged.observe(
-        seen,
-        F.count_if(F.col("_op") == "insert").alias("inserted"),
-        F.count_if(F.col("_op") == "update").alias("updated"),
-    )
-    warehouse.overwrite_months(spec, merged.drop("_op"))
-    counts = seen.get
-    return int(counts.get("inserted") or 0), int(counts.get("updated") or 0)
+    current = current.observe(seen_current, one)
+    keys = batch.select(*spec.key)
+    kept = current.join(keys, list(spec.key), "left_anti").observe(seen_kept, one)
+    rows = batch.select(*spec.target_names).observe(seen_batch, one)
+    warehouse.overwrite_months(spec, kept.unionByName(rows))
+    updated = int(seen_current.get["n"]) - int(seen_kept.get["n"])
+    return int(seen_batch.get["n"]) - updated, updated
 
 
 def _load_run(spark, warehouse, spec, inputs, todo, result, budget, sql_step) -> None:
