@@ -26,6 +26,7 @@ from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -268,8 +269,20 @@ def merge_batch(warehouse: Warehouse, spec: TableSpec, batch: DataFrame, months:
     kept = current.join(keys, list(spec.key), "left_anti").observe(seen_kept, one)
     rows = batch.select(*spec.target_names).observe(seen_batch, one)
     warehouse.overwrite_months(spec, kept.unionByName(rows))
-    updated = int(seen_current.get["n"]) - int(seen_kept.get["n"])
-    return int(seen_batch.get["n"]) - updated, updated
+    updated = _observed_rows(seen_current) - _observed_rows(seen_kept)
+    return _observed_rows(seen_batch) - updated, updated
+
+
+def _observed_rows(seen: Observation) -> int:
+    """The row count an observation saw.
+
+    Spark removes a subtree it proves empty together with its observation,
+    which then completes without a row: that means no rows.
+    """
+    try:
+        return int(seen.get["n"])
+    except Py4JJavaError:
+        return 0
 
 
 def _load_run(spark, warehouse, spec, inputs, todo, result, budget, sql_step) -> None:
