@@ -1,6 +1,6 @@
 """The six tables of the banking detail layer, plus the audit table.
 
-Column names, order and limits are the data contract of the detail layer
+Column names, order and limits are the agreed layout of the detail layer
 (including its spellings ``debet_*`` and ``reduced_cource``).
 """
 

@@ -55,7 +55,7 @@ def warehouse(spark, tmp_path):
     return Warehouse(spark, str(tmp_path / "wh"))
 
 
-# -- building made-up extracts ------------------------------------------------
+# -- building made-up extracts (catalog rows and headers invented for tests) ----
 HEADERS = {
     "ft_balance_f": "\t;ON_DATE;ACCOUNT_RK;CURRENCY_RK;BALANCE_OUT",
     "ft_posting_f": ";OPER_DATE;CREDIT_ACCOUNT_RK;DEBET_ACCOUNT_RK;CREDIT_AMOUNT;DEBET_AMOUNT",

@@ -1,4 +1,7 @@
-"""Load rules on small made-up extracts: refusal, survivors, upsert, limits and audit."""
+"""Load rules on small made-up extracts: refusal, survivors, upsert, limits and audit.
+
+Every extract row, account number and code in this module is made up for the test.
+"""
 
 from __future__ import annotations
 
