@@ -37,3 +37,10 @@ def test_scans_push_filters_and_prune_columns(spark, small):
 def test_daily_turnover_aggregates_per_account_and_day_first(spark, small):
     text = _plan(analytics.account_turnover_daily_query(spark, small))
     assert "partial_sum" in text
+
+
+def test_top_k_reports_limit_each_group_before_the_shuffle(spark, small):
+    from ledgerflow.plans import reports
+
+    for query in (reports.preview, analytics.top_accounts_by_turnover_query):
+        assert _plan(query(spark, small)).count("WindowGroupLimit") == 2
