@@ -219,24 +219,31 @@ def _apply_sql(spark: SparkSession, batch: DataFrame, sql_step: str | None, spec
 
 
 def _load_one(spark, warehouse, spec, inputs, facts, result, budget, sql_step) -> None:
+    """Stage, check, merge and audit one file.
+
+    Replacing the staging table and merging into the target are independent
+    writes, so they run as concurrent Spark jobs; the audit row follows both.
+    """
     if budget is not None:
         budget.take()
     fid = facts["file_id"]
     start = now_utc()
     outcome = FileOutcome(fid, spec.name, facts["file_name"], "failed", int(facts["rows_read"]), int(facts["keys"]))
     try:
-        warehouse.replace_staging(spec, inputs.raw(fid))
-        if facts["refused"]:
-            outcome.condition = facts["condition"] or "refused: header does not match the table"
-        else:
-            batch = _apply_sql(spark, inputs.survivors(fid).drop("file_id"), sql_step, spec)
-            months = None if sql_step else inputs.months.get(fid, [])
-            ins, upd = merge_batch(warehouse, spec, batch, months)
-            outcome.status, outcome.inserted, outcome.updated = "success", ins, upd
-            outcome.keys = ins + upd
-            outcome.condition = (
-                f"Table {spec.name} loaded: {outcome.rows_read} rows read, {ins} keys inserted, {upd} keys updated."
-            )
+        with ThreadPoolExecutor(max_workers=1) as side:
+            staging = side.submit(warehouse.replace_staging, spec, inputs.raw(fid))
+            if facts["refused"]:
+                outcome.condition = facts["condition"] or "refused: header does not match the table"
+            else:
+                batch = _apply_sql(spark, inputs.survivors(fid).drop("file_id"), sql_step, spec)
+                months = None if sql_step else inputs.months.get(fid, [])
+                ins, upd = merge_batch(warehouse, spec, batch, months)
+                outcome.status, outcome.inserted, outcome.updated = "success", ins, upd
+                outcome.keys = ins + upd
+                outcome.condition = (
+                    f"Table {spec.name} loaded: {outcome.rows_read} rows read, {ins} keys inserted, {upd} keys updated."
+                )
+            staging.result()
     except Exception as exc:  # the audit row records any read or merge error
         outcome.status = "failed"
         outcome.condition = f"error: {type(exc).__name__}: {str(exc)[:500]}"
