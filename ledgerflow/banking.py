@@ -132,7 +132,6 @@ LEDGER = TableSpec(
 )
 
 SPECS: dict[str, TableSpec] = {s.name: s for s in (BALANCES, POSTINGS, ACCOUNTS, CURRENCIES, RATES, LEDGER)}
-FEEDS: tuple[str, ...] = tuple(SPECS)
 
 # The audit trail: one row per load attempt of one extract file.
 AUDIT_SCHEMA = T.StructType(

@@ -1,0 +1 @@
+"""Column expressions: parsing extract text, header names, wall-clock times."""

@@ -1,0 +1 @@
+"""DataFrame operators: parse with fault flags, keyed distinct, upsert and fold, as-of lookups, graphs."""

@@ -1,0 +1 @@
+"""Load plans, the per-file loader, and the reports built on them."""

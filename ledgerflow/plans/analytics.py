@@ -19,7 +19,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ..banking import ACCOUNTS, BALANCES, CURRENCIES, LEDGER, POSTINGS, RATES, TRANSIT_ACCOUNT
+from ..banking import ACCOUNTS, BALANCES, CURRENCIES, HOME_RATE, LEDGER, POSTINGS, RATES, TRANSIT_ACCOUNT
 from ..operators.asof import asof_join, lookup_in_force, month_slices
 from ..operators.dedup import distinct_on
 from ..operators.graph import connected_components, reachable_within
@@ -134,7 +134,7 @@ def with_rate(left: DataFrame, currency: str, day: str, rates: DataFrame) -> Dat
     j = lookup_in_force(left, currency, day, daily_rates(rates), "currency_rk", "data_actual_date", ["reduced_cource"])
     rate = (
         F.when(F.col(currency).isNull(), F.lit(None))
-        .when(~F.col("_known_key"), F.lit(1))
+        .when(~F.col("_known_key"), F.lit(HOME_RATE))
         .otherwise(F.col("v_reduced_cource"))
     )
     return j.withColumn("rate", rate.cast("decimal(17,8)")).drop("v_reduced_cource", "_known_key")
