@@ -1,17 +1,16 @@
 """Graph operators over posting edges, as iterated joins and aggregations.
 
 * :func:`connected_components` labels every node with the least node id of
-  its component.  Each round propagates the smallest label across edges
-  (an aggregation per node, combined map-side) and then jumps pointers
-  (a node takes its label's label), which roughly halves path lengths per
-  round, so the number of rounds grows with the log of the component
-  diameter.  Labels are checkpointed every round to keep plans short and to
-  survive lost executors.
+  its component.  Edges are rewired in alternating star steps: a node links
+  its larger neighbours to its smallest neighbour, then its smaller ones.
+  Long chains fold up in a number of rounds that grows with the logarithm of
+  their length.  Each round's edges are written to the shared folder, which
+  keeps plans short and survives lost executors.
 * :func:`reachable_within` runs a breadth-first search for a fixed number of
   hops from one source node, keeping the shortest hop count per node.
 
-Both move only (node, label) pairs and distinct edges; no adjacency list is
-ever gathered in one place.
+Both move only pairs of nodes and distinct edges; no adjacency list is ever
+gathered in one place.
 """
 
 from __future__ import annotations
@@ -19,6 +18,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ..sources.scratch import discard, shared_folder, stored
+
 
 def undirected(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
     """Distinct undirected edges as (a, b) in both directions, without self loops."""
@@ -26,39 +27,59 @@ def undirected(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFram
     return e.unionByName(e.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct()
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 64) -> DataFrame:
+def _downward(edges: DataFrame) -> DataFrame:
+    """Distinct edges as (a, b) with a > b."""
+    return (
+        edges.filter(F.col("a") != F.col("b"))
+        .select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
+        .distinct()
+    )
+
+
+def _large_star(edges: DataFrame) -> DataFrame:
+    """Link each node's larger neighbours to the least node among itself and its neighbours."""
+    both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
+    least = both.groupBy("a").agg(F.min("b").alias("m")).select("a", F.least("a", "m").alias("m"))
+    return _downward(both.filter(F.col("b") > F.col("a")).join(least, "a").select(F.col("b").alias("a"), F.col("m").alias("b")))
+
+
+def _small_star(edges: DataFrame) -> DataFrame:
+    """Link each node and its smaller neighbours to the least of them."""
+    least = edges.groupBy("a").agg(F.min("b").alias("m"))
+    moved = edges.join(least, "a").select(F.col("b").alias("a"), F.col("m").alias("b"))
+    return _downward(moved.unionByName(least.select("a", F.col("m").alias("b"))))
+
+
+def _is_stars(edges: DataFrame) -> bool:
+    """Whether every node hangs on exactly one root that hangs on nothing."""
+    parents = edges.groupBy("a").agg(F.min("b").alias("low"), F.max("b").alias("high"))
+    if not parents.filter(F.col("low") != F.col("high")).isEmpty():
+        return False
+    return edges.join(edges.select(F.col("a").alias("b")), "b", "left_semi").isEmpty()
+
+
+def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """(node, component) with component = least node id in the node's connected component.
 
-    ``nodes`` has column ``node``; ``edges`` has ``src`` and ``dst``.  Raises
-    if the labels have not converged after ``max_rounds`` rounds.
+    ``nodes`` has column ``node``; ``edges`` has ``src`` and ``dst``.  Repeated
+    edges and self loops change nothing; an edge with a NULL end links nothing.
     """
-    adj = undirected(edges).checkpoint(eager=True)
-    labels = nodes.select("node").distinct().withColumn("label", F.col("node")).checkpoint(eager=True)
-    for _ in range(max_rounds):
-        # Smallest label among a node and its neighbours.
-        via_edges = adj.join(labels.select(F.col("node").alias("b"), F.col("label").alias("nl")), "b").groupBy(
-            F.col("a").alias("node")
-        ).agg(F.min("nl").alias("nl"))
-        step = labels.join(via_edges, "node", "left").select(
-            "node", F.least("label", F.coalesce("nl", "label")).alias("label")
-        )
-        # Pointer jumping: take the label of the label.
-        jump = step.join(
-            step.select(F.col("node").alias("label"), F.col("label").alias("ll")), "label", "left"
-        ).select("node", F.least("label", F.coalesce("ll", "label")).alias("label"))
-        jump = jump.checkpoint(eager=True)
-        changed = jump.join(labels.withColumnRenamed("label", "old"), "node").filter(
-            F.col("label") != F.col("old")
-        ).limit(1).count()
-        labels = jump
-        if changed == 0:
-            return labels.select("node", F.col("label").alias("component"))
-    raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
+    spark = nodes.sparkSession
+    current, path = stored(_downward(edges.select(F.col("src").alias("a"), F.col("dst").alias("b"))), "edges")
+    while not _is_stars(current):
+        following, next_path = stored(_small_star(_large_star(current)), "edges")
+        discard(spark, path)
+        current, path = following, next_path
+    roots = current.select(F.col("a").alias("node"), F.col("b").alias("root"))
+    return nodes.select("node").distinct().join(roots, "node", "left").select(
+        "node", F.coalesce("root", "node").alias("component")
+    )
 
 
 def reachable_within(edges: DataFrame, source, max_hops: int) -> DataFrame:
     """(node, hops): nodes reachable from ``source`` by 1..max_hops directed edges, shortest hops."""
-    e = edges.select("src", "dst").distinct().checkpoint(eager=True)
+    shared_folder(edges.sparkSession)
+    e = edges.filter(F.col("dst") != F.lit(source)).select("src", "dst").distinct().checkpoint(eager=True)
     frontier = e.filter(F.col("src") == F.lit(source)).select(F.col("dst").alias("node")).distinct()
     seen = frontier.withColumn("hops", F.lit(1))
     for hop in range(2, max_hops + 1):
@@ -66,4 +87,4 @@ def reachable_within(edges: DataFrame, source, max_hops: int) -> DataFrame:
         nxt = nxt.join(seen.select("node"), "node", "left_anti").checkpoint(eager=True)
         seen = seen.unionByName(nxt.withColumn("hops", F.lit(hop)))
         frontier = nxt
-    return seen.filter(F.col("node") != F.lit(source)).groupBy("node").agg(F.min("hops").alias("hops"))
+    return seen.groupBy("node").agg(F.min("hops").alias("hops"))

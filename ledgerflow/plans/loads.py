@@ -8,13 +8,13 @@ resulting table as a DataFrame.
 
 from __future__ import annotations
 
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
 from ..banking import ACCOUNTS, BALANCES, CURRENCIES, LEDGER, POSTINGS, RATES
 from ..sources.tables import extract_files, line_rows
-from ..sources.warehouse import Warehouse, checkpoint_root
+from ..sources.scratch import new_path
+from ..sources.warehouse import Warehouse
 from ..spec import TableSpec
 from .feed_plan import FeedPlan
 from .loader import feed_summary, load_all, load_feed
@@ -32,7 +32,7 @@ LOADED_LEDGER_SQL = loaded_table_sql(LEDGER)
 def new_warehouse(spark: SparkSession, root: str | None = None) -> Warehouse:
     """A warehouse at ``root``, or a new one under the session's checkpoint folder."""
     if root is None:
-        root = f"{checkpoint_root(spark).rstrip('/')}/warehouse-{uuid.uuid4().hex[:12]}"
+        root = new_path(spark, "warehouse")
     return Warehouse(spark, root)
 
 

@@ -433,12 +433,11 @@ def file_arrival_monitor(spark: SparkSession, folder: str) -> DataFrame:
 
 def csv_scan(spark: SparkSession, folder: str) -> DataFrame:
     """Balance extracts rendered as delimited text files, one per file, and read back as text."""
-    import uuid
 
     from ..sources.csv_extract import read_extracts, write_extracts
-    from ..sources.warehouse import checkpoint_root
+    from ..sources.scratch import new_path
 
-    path = f"{checkpoint_root(spark).rstrip('/')}/extracts-{uuid.uuid4().hex[:12]}/{BALANCES.name}"
+    path = f"{new_path(spark, 'extracts')}/{BALANCES.name}"
     write_extracts(extract_files(spark, folder), line_rows(spark, folder, BALANCES), BALANCES, path)
     return read_extracts(spark, path, BALANCES)
 
