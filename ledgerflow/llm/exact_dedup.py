@@ -45,6 +45,7 @@ def _retained(fingerprints: DataFrame, path: str) -> DataFrame:
     spark = fingerprints.sparkSession
     session = spark.newSession()
     session.conf.set("spark.sql.streaming.stateStore.providerClass", STATE_STORE)
+    session.conf.set("spark.sql.streaming.stateStore.rocksdb.allowFAllocate", "false")
     session.conf.set("spark.sql.shuffle.partitions", spark.conf.get("spark.sql.shuffle.partitions"))
     changes = new_path(spark, "retained")
     seen = (
