@@ -13,10 +13,10 @@ The join finds the connected documents without comparing all pairs:
    above; what remains is verified on the whole texts.
 
 Candidates come in two steps, so that a family of very many near copies never
-yields all of its pairs.  First everything is compared with one hub per shingle
-and per group, which links most families.  Then only pairs across the
-components found so far are left, and each has a side outside its shingle's
-most common component.
+yields all of its pairs.  Every shingle and every group has a hub, and first
+each class is compared with one hub only, which links most families.  Then only
+pairs across the components found so far are left, and each has a side outside
+its shingle's most common component.
 
 Frequencies are counted in a table of fixed width.  It only sets the order, and
 any order gives the same links.
@@ -38,13 +38,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators.graph import connected_components
-from ..sources.scratch import stored
+from ..sources.scratch import discard, stored
 from .locator import with_locator
 
 SHINGLE = 5
 PERCENT = 80
 CELLS = 1 << 18
-BITMAP_WORDS = 8
+BITMAP_WORDS = 16
 
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 _LETTERS = np.random.default_rng(11).integers(1 << 63, size=256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -100,9 +100,9 @@ def _frequencies(docs: DataFrame, words: int) -> np.ndarray:
 
 
 def _described(text: Column, levels: np.ndarray, percent: int, words: int) -> Column:
-    """Struct of a text's set: size, digest, prefix (rare first) and parity bitmap."""
+    """Struct of a text's set: size, digest, prefix (rare first) with its digest, and parity bitmap."""
 
-    @F.pandas_udf("size int, digest binary, prefix array<bigint>, bits array<bigint>")
+    @F.pandas_udf("size int, digest binary, prefix_digest binary, prefix array<bigint>, bits array<bigint>")
     def describe(texts: pd.Series) -> pd.DataFrame:
         rows = []
         for text in texts:
@@ -113,8 +113,9 @@ def _described(text: Column, levels: np.ndarray, percent: int, words: int) -> Co
             prefix = np.sort(ranked)[: n - -(-n * percent // 100) + 1] if n else ranked
             flips = np.bincount((own >> np.uint64(40)).astype(np.int64) % (BITMAP_WORDS * 64), minlength=BITMAP_WORDS * 64)
             bits = np.packbits((flips & 1).astype(np.uint8)).view(np.int64)
-            rows.append((n, hashlib.blake2b(own.tobytes(), digest_size=16).digest(), prefix.astype(np.int64), bits))
-        return pd.DataFrame(rows, columns=["size", "digest", "prefix", "bits"])
+            digests = (hashlib.blake2b(x.tobytes(), digest_size=16).digest() for x in (own, prefix))
+            rows.append((n, *digests, prefix.astype(np.int64), bits))
+        return pd.DataFrame(rows, columns=["size", "digest", "prefix_digest", "prefix", "bits"])
 
     return describe(text)
 
@@ -132,59 +133,73 @@ def _similar(percent: int, words: int):
     return similar
 
 
-def _may_overlap(percent: int) -> Column:
-    """Whether sizes and bitmaps of sides ``a`` and ``b`` allow the threshold.
+def _may_overlap(percent: int, a: str, b: str, words: int = BITMAP_WORDS) -> Column:
+    """Whether sizes and bitmaps of ``a`` and ``b`` allow the threshold; NULL if a bitmap is.
 
     Every bit in which two parity bitmaps differ stands for at least one shingle that only one side has.
     """
-    apart = reduce(
-        lambda x, y: x + y, (F.bit_count(F.get("a.bits", F.lit(i)).bitwiseXOR(F.get("b.bits", F.lit(i)))) for i in range(BITMAP_WORDS))
-    )
-    total = F.col("a.size") + F.col("b.size")
-    return (100 + percent) * apart <= (100 - percent) * total
+    flips = (F.get(f"{a}.bits", F.lit(i)).bitwiseXOR(F.get(f"{b}.bits", F.lit(i))) for i in range(words))
+    apart = reduce(lambda x, y: x + y, map(F.bit_count, flips))
+    return (100 + percent) * apart <= (100 - percent) * (F.col(f"{a}.size") + F.col(f"{b}.size"))
+
+
+def _folded(bits: str) -> Column:
+    """A parity bitmap of half the width, for the same set."""
+    half = BITMAP_WORDS // 2
+    return F.array(*(F.get(bits, F.lit(i)).bitwiseXOR(F.get(bits, F.lit(i + half))) for i in range(half)))
 
 
 def _verified(pairs: DataFrame, classes: DataFrame, docs: DataFrame, percent: int, words: int) -> DataFrame:
     """The pairs (a, b) of class ids whose texts reach the threshold."""
     named = pairs.select("a").union(pairs.select("b")).distinct().withColumnRenamed("a", "id")
-    texts, _ = stored(
+    texts, path = stored(
         docs.select("_at", "text").join(named.join(classes.select("id", "_at"), "id"), "_at").select("id", "text"),
         "texts",
     )
     left, right = (texts.select(F.col("id").alias(s), F.col("text").alias(f"{s}_text")) for s in "ab")
     both = pairs.join(left, "a").join(right, "b")
-    return stored(both.filter(_similar(percent, words)("a_text", "b_text")).select("a", "b"), "links")[0]
+    links, _ = stored(both.filter(_similar(percent, words)("a_text", "b_text")).select("a", "b"), "links")
+    discard(docs.sparkSession, path)
+    return links
 
 
 def _links(classes: DataFrame, docs: DataFrame, percent: int, words: int) -> DataFrame:
     """Enough links (a, b) between classes to connect all that are connected."""
-    groups = classes.groupBy("size", "prefix").agg(F.min("id").alias("group"))
-    members, _ = stored(classes.join(groups, ["size", "prefix"]), "members")
-    index, _ = stored(
-        members.filter("id = group").select("group", "size", F.posexplode("prefix").alias("place", "shingle")), "index"
+    groups = classes.groupBy("size", "prefix_digest").agg(F.min("id").alias("group"))
+    members, members_path = stored(
+        classes.select("id", "size", "bits", "prefix_digest").join(groups, ["size", "prefix_digest"]).drop("prefix_digest"),
+        "members",
     )
-    brief = members.select("id", "group", "size", "bits")
-
-    def compare(pairs: DataFrame) -> DataFrame:
-        """Candidate pairs (a, b) of class ids with what bounds their overlap, verified."""
-        ids = [brief.select(F.col("id").alias(s), F.struct("size", "bits").alias(f"{s}_set")) for s in "ab"]
-        sets = pairs.distinct().join(ids[0], "a").join(ids[1], "b")
-        kept = sets.select(F.struct("a", "a_set.*").alias("a"), F.struct("b", "b_set.*").alias("b")).filter(_may_overlap(percent))
-        return _verified(stored(kept.select("a.a", "b.b"), "pairs")[0], classes, docs, percent, words)
+    led = members.filter("id != group").select("id")
+    places = classes.join(led, "id", "left_anti").select(
+        F.col("id").alias("group"), "size", F.posexplode("prefix").alias("place", "shingle")
+    )
+    hubs = places.groupBy("shingle").agg(F.min("group").alias("hub"), F.count(F.lit(1)).alias("n")).filter("n > 1")
+    index, index_path = stored(places.join(hubs.drop("n"), "shingle"), "index")
 
-    hubs = index.groupBy("shingle").agg(F.min("group").alias("hub"), F.count(F.lit(1)).alias("n")).filter("n > 1")
-    to_hubs = index.join(hubs, "shingle").filter("group != hub").select(F.col("hub").alias("a"), F.col("group").alias("b"))
+    to_hubs = index.filter("group != hub").select(F.col("hub").alias("a"), F.col("group").alias("b"))
     to_leaders = members.filter("id != group").select(F.col("group").alias("a"), F.col("id").alias("b"))
-    first = compare(to_hubs.union(to_leaders))
+    a, b = (members.select(F.col("id").alias(s), F.struct("id", "size", "bits").alias(f"{s}_set")) for s in "ab")
+    near = to_hubs.union(to_leaders).distinct().join(a, "a").join(b, "b")
+    near = near.select(F.col("a_set").alias("a"), F.col("b_set").alias("b")).filter(_may_overlap(percent, "a", "b"))
+    nearest, _ = stored(near.groupBy("b.id").agg(F.min("a.id").alias("a")).select("a", F.col("id").alias("b")), "pairs")
+    first = _verified(nearest, classes, docs, percent, words)
 
     components, _ = stored(
         connected_components(classes.select(F.col("id").alias("node")), first.toDF("src", "dst")).toDF("id", "component"),
         "components",
     )
-    placed, _ = stored(brief.join(components, "id"), "placed")
-    whole = placed.groupBy("group").agg(F.min("component").alias("low"), F.max("component").alias("high"))
-    whole = whole.select("group", F.when(F.col("low") == F.col("high"), F.col("low")).alias("component"))
-    located = index.join(hubs.select("shingle"), "shingle", "left_semi").join(whole, "group")
+    placed, _ = stored(members.join(components, "id"), "placed")
+    whole = placed.groupBy("group").agg(
+        F.min("component").alias("low"), F.max("component").alias("high"), F.count(F.lit(1)).alias("n")
+    )
+    alone = placed.filter("id = group").select("group", _folded("bits").alias("bits"))
+    whole = whole.join(alone, "group").select(
+        "group",
+        F.when(F.col("low") == F.col("high"), F.col("low")).alias("component"),
+        F.when(F.col("n") == 1, F.col("bits")).alias("bits"),
+    )
+    located = index.drop("hub").join(whole, "group")
     common = (
         located.filter("component is not null")
         .groupBy("shingle", "component")
@@ -204,6 +219,7 @@ def _links(classes: DataFrame, docs: DataFrame, percent: int, words: int) -> Dat
             & (F.col("x.group") != F.col("y.group"))
             & (100 * low >= percent * high)
             & ((100 + percent) * reach >= percent * (low + high))
+            & F.coalesce(_may_overlap(percent, "x", "y", BITMAP_WORDS // 2), F.lit(True))
         )
         .select(F.least("x.group", "y.group").alias("g"), F.greatest("x.group", "y.group").alias("h"))
         .union(whole.filter("component is null").select("group", "group"))
@@ -214,11 +230,13 @@ def _links(classes: DataFrame, docs: DataFrame, percent: int, words: int) -> Dat
     across = (
         group_pairs.join(a, "g")
         .join(b, "h")
-        .filter((F.col("a.component") != F.col("b.component")) & _may_overlap(percent))
+        .filter((F.col("a.component") != F.col("b.component")) & _may_overlap(percent, "a", "b"))
         .select(F.least("a.id", "b.id").alias("a"), F.greatest("a.id", "b.id").alias("b"))
         .distinct()
     )
-    return first.union(_verified(stored(across, "pairs")[0], classes, docs, percent, words))
+    pairs, _ = stored(across, "pairs")
+    discard(docs.sparkSession, members_path, index_path)
+    return first.union(_verified(pairs, classes, docs, percent, words))
 
 
 def _components(docs: DataFrame, percent: int, words: int) -> DataFrame:
@@ -231,7 +249,7 @@ def _components(docs: DataFrame, percent: int, words: int) -> DataFrame:
     )
     classes, _ = stored(
         described.filter("size > 0")
-        .groupBy("digest", "size", "prefix", "bits")
+        .groupBy("digest", "size", "prefix_digest", "prefix", "bits")
         .agg(F.min("row").alias("first"))
         .select("*", "first._at", F.monotonically_increasing_id().alias("id")),
         "classes",
