@@ -31,7 +31,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..sources.scratch import stored
+from ..sources.scratch import discard, stored
 from .locator import with_locator
 from .suffixes import suffix_array
 
@@ -201,7 +201,7 @@ def repeated_spans(docs: DataFrame, length: int = LENGTH, most_variants: int = M
         names = ("anchor", "whole", "first", "last", "at")
         return pd.Series([[dict(zip(names, f)) for f in fragments(t, length)] for t in texts])
 
-    cut, _ = stored(
+    cut, cut_path = stored(
         docs.select(F.monotonically_increasing_id().alias("doc"), "_at", parts(F.col("text")).alias("parts")), "fragments"
     )
     each = cut.select("doc", F.explode("parts").alias("p")).select("doc", "p.*")
@@ -210,7 +210,7 @@ def repeated_spans(docs: DataFrame, length: int = LENGTH, most_variants: int = M
         F.min("doc").alias("doc"),
         F.min(F.struct("doc", "first", "last", "at")).alias("one"),
     )
-    kinds, _ = stored(
+    kinds, kinds_path = stored(
         kinds.groupBy("anchor")
         .agg(F.sum("n").alias("total"), F.count(F.lit(1)).alias("variants"))
         .filter("total > 1")
@@ -225,34 +225,37 @@ def repeated_spans(docs: DataFrame, length: int = LENGTH, most_variants: int = M
         .groupBy("doc")
         .agg(F.collect_list(F.struct("anchor", "many", "first", "last", "at")).alias("wanted"))
     )
-    around, _ = stored(
+    around, around_path = stored(
         docs.select("_at", "text")
         .join(wanted.join(cut.select("doc", "_at"), "doc"), "_at")
         .select("doc", "text", "wanted")
         .mapInPandas(_cut_out(length), "anchor bigint, many boolean, doc bigint, first bigint, before binary, after binary"),
         "surroundings",
     )
-    spans = "doc bigint, first bigint, last bigint"
+    starts = "doc bigint, first bigint, last bigint"
     few = (
         around.filter("not many")
         .repartition("anchor")
         .sortWithinPartitions("anchor")
         .select("anchor", "doc", "first", "before", "after")
-        .mapInPandas(_sorted_repeats(length), spans)
+        .mapInPandas(_sorted_repeats(length), starts)
     )
     strings = around.filter("many").mapInPandas(
         _string_hashes(length), "anchor bigint, lead int, string bigint, doc bigint, start bigint"
     )
     again = strings.groupBy("anchor", "lead", "string").count().filter("count > 1")
     many = strings.join(again, ["anchor", "lead", "string"]).select("doc", F.col("start").alias("first"), F.col("start").alias("last"))
-    return (
+    spans, _ = stored(
         copies.union(few)
         .union(many)
         .groupBy("doc")
         .agg(F.collect_list(F.struct("first", "last")).alias("spans"))
         .join(cut.select("doc", "_at"), "doc")
-        .select("_at", "spans")
+        .select("_at", "spans"),
+        "spans",
     )
+    discard(docs.sparkSession, cut_path, kinds_path, around_path)
+    return spans
 
 
 def without_spans(text: str | None, spans: list | None, length: int = LENGTH) -> tuple[bytes, int, int]:
@@ -283,7 +286,7 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH, most_variants: int = M
             columns=["kept", "n_bytes", "n_removed", "n_spans"],
         )
 
-    found, _ = stored(repeated_spans(docs, length, most_variants), "spans")
+    found = repeated_spans(docs, length, most_variants)
     return docs.join(found, "_at", "left").select("doc_id", cleaned("text", "spans").alias("c")).select("doc_id", "c.*")
 
 
