@@ -31,7 +31,26 @@ def suffix_array(symbols: list[int]) -> list[int]:
     to_left = list(range(n))  # of a suffix whose group is done, somewhere left of it; of others, itself
     current = len(distinct) - 1
     while current >= 0:
-        own = [i for i in members[current] if group[i] == current]
+        own = members[current]
+        if len(own) == 1:
+            i = own[0]
+            if group[i] == current:
+                j = to_left[i] = i - 1
+                while j >= 0 and to_left[j] != j:
+                    j = to_left[j]
+                to_left[i] = previous[i] = j
+                if j >= 0 and len(members[low := group[j]]) > 1:
+                    group[j] = new = len(members)
+                    members.append([j])
+                    up = above[low]
+                    below.append(low)
+                    above.append(up)
+                    below[up] = above[low] = new
+            else:
+                members[current] = []
+            current = below[current]
+            continue
+        own = [i for i in own if group[i] == current]
         members[current] = own
         for i in own:
             to_left[i] = i - 1
@@ -46,13 +65,9 @@ def suffix_array(symbols: list[int]) -> list[int]:
             previous[i] = j
             if j >= 0:
                 extended[j] = extended.get(j, 0) + 1
-        if len(extended) == 1:
-            (j,) = extended
-            touched = {group[j]: {1: [j]}} if len(members[group[j]]) > 1 else {}
-        else:
-            touched = {}
-            for j, times in extended.items():
-                touched.setdefault(group[j], {}).setdefault(times, []).append(j)
+        touched: dict[int, dict[int, list[int]]] = {}
+        for j, times in extended.items():
+            touched.setdefault(group[j], {}).setdefault(times, []).append(j)
         for low, by_times in touched.items():
             for times in sorted(by_times, reverse=True):
                 new = len(members)
