@@ -4,7 +4,8 @@ Every line of a document is normalised and compared with licence templates by
 the Dice coefficient over sets of word bigrams: twice the shared bigrams over
 the sum of both counts.  Two sets can only reach the threshold if their sizes
 are close, so each template is listed under every admissible size and lines
-meet only the templates of their own size.
+meet only the templates of their own size.  That list is written first: Spark
+then knows how small it is and leaves the documents where they are.
 
 A line that is equally like several templates is given to the alphabetically
 first.  NULL and empty texts have no notice; repeated rows each have theirs.
@@ -15,6 +16,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..sources.scratch import stored
+
 LIKENESS = 0.8
 
 #: Common wordings of licence notices, by SPDX identifier.
@@ -42,8 +45,8 @@ TEMPLATES = [
 
 def words(text: Column) -> Column:
     """Lower-case words and numbers, with one spelling of "license"."""
-    plain = F.regexp_replace(F.lower(text), r"[^\p{L}\p{N}]+", " ")
-    return F.split(F.trim(F.regexp_replace(plain, "licen[cs](?=e)", "licens")), " ")
+    plain = F.replace(F.lower(text), F.lit("licence"), F.lit("license"))
+    return F.array_remove(F.split(plain, r"[^\p{L}\p{N}]+"), "")
 
 
 def bigrams(tokens: Column) -> Column:
@@ -67,10 +70,12 @@ def find_notices(docs: DataFrame, templates: DataFrame, likeness: float = LIKENE
     known = templates.select("license", bigrams(words(F.col("template"))).alias("known")).withColumn(
         "sizes", F.size("known")
     )
-    known = known.filter("sizes > 0").select("license", "known", F.explode(admissible_sizes(F.col("sizes"), likeness)).alias("size"))
+    admissible = F.explode(admissible_sizes(F.col("sizes"), likeness)).alias("size")
+    known, _ = stored(known.filter("sizes > 0").select("license", "known", admissible), "templates")
+    described = F.transform(F.split("text", "\n"), lambda line: F.struct(line.alias("notice"), bigrams(words(line)).alias("own")))
     lines = (
-        docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line", "notice"))
-        .withColumn("own", bigrams(words(F.col("notice"))))
+        docs.select("doc_id", F.posexplode(described).alias("line", "found"))
+        .select("doc_id", "line", "found.*")
         .withColumn("size", F.size("own"))
     )
     shared = F.size(F.array_intersect("own", "known"))
