@@ -29,7 +29,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..sources.scratch import new_path, stored
-from .tokens import SEPARATOR, document_ids, read_vocabulary
+from .tokens import SEPARATOR, document_ids, number_of_ids, read_vocabulary
 
 LENGTH = 2048
 PER_SHARD = 4096
@@ -84,8 +84,8 @@ def write_shards(
     texts = docs.select("text")
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        n = sum(len(s) for s in _sequences(batches, vocabulary, length))
-        yield pd.DataFrame({"split": [TaskContext.get().partitionId()], "n": [n]})
+        tokens = sum(number_of_ids(vocabulary, text) for batch in batches for text in batch["text"])
+        yield pd.DataFrame({"split": [TaskContext.get().partitionId()], "n": [-(-tokens // length)]})
 
     counts = dict(texts.mapInPandas(count, "split int, n bigint").collect())
     splits = sorted(counts)

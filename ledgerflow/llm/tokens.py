@@ -33,3 +33,8 @@ def encoder(vocabulary: bytes) -> tiktoken.Encoding:
 def document_ids(vocabulary: bytes, text: str | None) -> np.ndarray:
     """Ids of a text (NULL: empty) and then one ``SEPARATOR``, as little-endian unsigned 32-bit numbers."""
     return np.array([*encoder(vocabulary).encode(text or "", allowed_special="all"), SEPARATOR], "<u4")
+
+
+def number_of_ids(vocabulary: bytes, text: str | None) -> int:
+    """The length of :func:`document_ids`."""
+    return len(encoder(vocabulary).encode(text or "", allowed_special="all")) + 1
