@@ -18,15 +18,15 @@ from ..spec import DATE, DECIMAL, INTEGER, TEXT, ColumnSpec
 NULL_TOKENS = ("", "NA", "N/A", "NULL", "null", "NaN", "nan")
 
 # The two accepted date forms, by shape: day first (dd.MM.yyyy) and ISO (yyyy-MM-dd).
-DAY_FIRST_SHAPE = r"^[0-9]{2}\.[0-9]{2}\.[0-9]{4}$"
-ISO_SHAPE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+DAY_FIRST_SHAPE = r"^[0-9]{2}\.[0-9]{2}\.[0-9]{4}\z"
+ISO_SHAPE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 # An integer value, optionally written with a zero fraction (123.0 is 123).
-INTEGER_SHAPE = r"^[+-]?[0-9]+(\.0*)?$"
+INTEGER_SHAPE = r"^[+-]?[0-9]+(\.0*)?\z"
 
 
 def decimal_shape(int_digits: int, places: int) -> str:
     """A plain decimal: optional sign, 1..int_digits digits, optional '.' and 1..places digits."""
-    return rf"^[+-]?[0-9]{{1,{int_digits}}}(\.[0-9]{{1,{places}}})?$"
+    return rf"^[+-]?[0-9]{{1,{int_digits}}}(\.[0-9]{{1,{places}}})?\z"
 
 
 def is_null_token(raw: Column) -> Column:

@@ -20,7 +20,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.parsing import null_tokens_to_null, over_limit, parse_value
-from ..sources.tables import spread
 from ..spec import TEXT, TableSpec
 
 FAULT_TYPE = "array<struct<column_name:string,rule:string>>"
@@ -44,12 +43,10 @@ def parse_lines(lines: DataFrame, spec: TableSpec) -> DataFrame:
 
     Built in three projections — NULL texts, then typed values, then fault
     flags that only reference the first two — so every regex and date parse
-    runs once per field and the generated code stays small.  Input held in
-    fewer splits than the cluster has cores is spread first, as parsing is
-    the costly narrow step.
+    runs once per field and the generated code stays small.
     """
     t = {c.name: f"_t_{c.name}" for c in spec.columns}
-    texts = spread(lines).select(
+    texts = lines.select(
         "file_id",
         "row_no",
         "surplus",

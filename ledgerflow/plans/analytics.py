@@ -23,6 +23,7 @@ from ..banking import ACCOUNTS, BALANCES, CURRENCIES, HOME_RATE, LEDGER, POSTING
 from ..operators.asof import asof_join, lookup_in_force, month_slices
 from ..operators.dedup import distinct_on
 from ..operators.graph import connected_components, reachable_within
+from ..sources.scratch import stored
 from .layer import DetailLayer
 from .sqltext import with_loaded
 
@@ -33,6 +34,9 @@ REPORTING_END = dt.date(2019, 12, 31)
 
 MONEY = "decimal(38,4)"
 
+#: Default day of the reconciliation against the general ledger.
+RECONCILIATION_DAY = dt.date(2019, 6, 30)
+
 
 def _zero(c: Column) -> Column:
     return F.coalesce(c, F.lit(0))
@@ -268,7 +272,7 @@ def ledger_balance_summary(
                     WHEN grouping(ledger_account) = 1 THEN 'ledger1'
                     ELSE 'ledger' END AS level,
                chapter, ledger1_account, ledger_account,
-               count(DISTINCT account_rk) AS accounts,
+               count(account_rk) AS accounts,
                CAST(coalesce(sum(balance_home), 0) AS DECIMAL(38,4)) AS balance_home
         FROM {rows}
         GROUP BY GROUPING SETS (
@@ -327,6 +331,69 @@ def turnover_home_currency(postings: DataFrame, accounts: DataFrame, rates: Data
     )
 
 
+def balances_as_of_day(balances: DataFrame, accounts: DataFrame, day: dt.date = RECONCILIATION_DAY) -> DataFrame:
+    """Each account's last balance on or before ``day``, with the ledger account it then belonged to."""
+    last = (
+        balances.filter(F.col("on_date") <= F.lit(day))
+        .groupBy("account_rk")
+        .agg(F.max_by(F.struct("on_date", "currency_rk", "balance_out"), "on_date").alias("b"))
+        .select("account_rk", F.col("b.on_date").alias("as_of"), "b.currency_rk", "b.balance_out")
+    )
+    version = (
+        accounts.filter(F.col("data_actual_date") <= F.lit(day))
+        .groupBy("account_rk")
+        .agg(F.max_by("account_number", "data_actual_date").alias("account_number"))
+        .select("account_rk", F.substring("account_number", 1, 5).alias("ledger_account"))
+    )
+    return last.join(version, "account_rk", "left")
+
+
+def ledger_turnover_monthly(
+    postings: DataFrame, accounts: DataFrame, rates: DataFrame, ledger: DataFrame
+) -> DataFrame:
+    """Monthly home-currency turnover rolled up ledger account -> first-order account -> chapter -> total.
+
+    Days are summed per account before the roll-up, which then sees one row per account and month.
+    """
+    t = turnover_home_currency(postings, accounts, rates)
+    v = accounts.select("account_rk", "data_actual_date", "account_number")
+    j = asof_join(t, v, "account_rk", "oper_date", "data_actual_date", ["account_number"])
+    j = j.filter(F.col("v_data_actual_date").isNotNull()).withColumn(
+        "ledger_account", F.substring("v_account_number", 1, 5)
+    )
+    chart = ledger.select(
+        F.lpad(F.col("ledger_account").cast("string"), 5, "0").alias("l5"), "start_date", "chapter", "ledger1_account"
+    )
+    j = lookup_in_force(j, "ledger_account", "oper_date", chart, "l5", "start_date", ["chapter", "ledger1_account"])
+    rows = j.groupBy(
+        F.trunc("oper_date", "month").alias("month"),
+        F.col("v_chapter").alias("chapter"),
+        F.col("v_ledger1_account").alias("ledger1_account"),
+        "ledger_account",
+        "account_rk",
+    ).agg(F.sum("debit_home").alias("debit_home"), F.sum("credit_home").alias("credit_home"))
+    return postings.sparkSession.sql(
+        """
+        SELECT month,
+               CASE WHEN grouping(chapter) = 1 THEN 'total'
+                    WHEN grouping(ledger1_account) = 1 THEN 'chapter'
+                    WHEN grouping(ledger_account) = 1 THEN 'ledger1'
+                    ELSE 'ledger' END AS level,
+               chapter, ledger1_account, ledger_account,
+               count(DISTINCT account_rk) AS accounts,
+               CAST(coalesce(sum(debit_home), 0) AS DECIMAL(38,4)) AS debit_home,
+               CAST(coalesce(sum(credit_home), 0) AS DECIMAL(38,4)) AS credit_home
+        FROM {rows}
+        GROUP BY GROUPING SETS (
+            (month, chapter, ledger1_account, ledger_account),
+            (month, chapter, ledger1_account),
+            (month, chapter),
+            (month))
+        """,
+        rows=rows,
+    )
+
+
 def balance_rollforward_check(balances: DataFrame, postings: DataFrame, accounts: DataFrame) -> DataFrame:
     """Change in balance between consecutive balance dates against net turnover over the interval.
 
@@ -469,20 +536,15 @@ def orphan_references(
 
 
 # -- approximate aggregates ---------------------------------------------------
-def approx_distinct_accounts(postings: DataFrame, rsd: float = 0.01, exact_below: int = 5000) -> DataFrame:
-    """Distinct accounts active per posting day: HyperLogLog++ estimates, exact for small days.
+def approx_distinct_accounts(postings: DataFrame, log_buckets: int = 14) -> DataFrame:
+    """Distinct accounts active per posting day, from one HyperLogLog sketch per day.
 
-    A sketch's relative error is largest when a day has only a handful of
-    accounts (one register collision is already several percent), so days
-    whose estimate is under ``exact_below`` are counted exactly; those days are
-    small by definition, and their distinct pairs combine map-side.
+    The sketch keeps few values as they are, so small days are exact; with
+    2**14 buckets the standard error of large ones is below one percent.
     """
     sides = postings.select("oper_date", F.explode(F.array("credit_account_rk", "debet_account_rk")).alias("a"))
-    est = sides.groupBy("oper_date").agg(F.approx_count_distinct("a", rsd).alias("_est"))
-    small = est.filter(F.col("_est") < exact_below).select("oper_date")
-    exact = sides.join(small, "oper_date", "left_semi").groupBy("oper_date").agg(F.count_distinct("a").alias("_exact"))
-    out = est.join(exact, "oper_date", "left")
-    return out.select("oper_date", F.coalesce("_exact", "_est").cast("long").alias("accounts"))
+    sketched = sides.groupBy("oper_date").agg(F.hll_sketch_agg("a", log_buckets).alias("sketch"))
+    return sketched.select("oper_date", F.hll_sketch_estimate("sketch").cast("long").alias("accounts"))
 
 
 def approx_balance_quantiles(balances: DataFrame, accuracy: int = 10000) -> DataFrame:
@@ -499,10 +561,12 @@ def heavy_debit_accounts(postings: DataFrame, share: float = 0.01) -> DataFrame:
     Counts per account combine map-side, so the heavy accounts themselves
     cost no more than any other; the total is one scalar.
     """
-    total = postings.count()
+    counts, _ = stored(
+        postings.groupBy(F.col("debet_account_rk").alias("account_rk")).agg(F.count(F.lit(1)).alias("_n")), "counts"
+    )
+    total = counts.agg(F.coalesce(F.sum("_n"), F.lit(0))).first()[0]
     if total == 0:
         return postings.sparkSession.createDataFrame([], "account_rk int, share double")
-    counts = postings.groupBy(F.col("debet_account_rk").alias("account_rk")).agg(F.count(F.lit(1)).alias("_n"))
     out = counts.select("account_rk", (F.col("_n") / F.lit(total)).cast("double").alias("share"))
     return out.filter(F.col("share") >= share)
 
@@ -596,6 +660,16 @@ def turnover_home_currency_query(spark: SparkSession, folder: str) -> DataFrame:
     return turnover_home_currency(lay.postings, lay.accounts, lay.rates)
 
 
+def balances_as_of_day_query(spark: SparkSession, folder: str) -> DataFrame:
+    lay = _layer(spark, folder)
+    return balances_as_of_day(lay.balances, lay.accounts)
+
+
+def ledger_turnover_monthly_query(spark: SparkSession, folder: str) -> DataFrame:
+    lay = _layer(spark, folder)
+    return ledger_turnover_monthly(lay.postings, lay.accounts, lay.rates, lay.ledger)
+
+
 def balance_rollforward_check_query(spark: SparkSession, folder: str) -> DataFrame:
     lay = _layer(spark, folder)
     return balance_rollforward_check(lay.balances, lay.postings, lay.accounts)
@@ -849,7 +923,7 @@ bl AS (SELECT ba.*, c.chapter, c.ledger1_account FROM ba
 SELECT on_date,
        CASE WHEN grouping(chapter) = 1 THEN 'total' WHEN grouping(ledger1_account) = 1 THEN 'chapter'
             WHEN grouping(ledger_account) = 1 THEN 'ledger1' ELSE 'ledger' END AS level,
-       chapter, ledger1_account, ledger_account, count(DISTINCT account_rk) AS accounts,
+       chapter, ledger1_account, ledger_account, count(account_rk) AS accounts,
        CAST(coalesce(sum(balance_home), 0) AS DECIMAL(38,4)) AS balance_home
 FROM bl
 GROUP BY GROUPING SETS ((on_date, chapter, ledger1_account, ledger_account), (on_date, chapter, ledger1_account),

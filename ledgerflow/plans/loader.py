@@ -109,8 +109,7 @@ def pending_files(plan: FeedPlan, warehouse: Warehouse | None = None, skip_audit
     """
     status = plan.file_status
     if skip_audited and warehouse is not None:
-        done = warehouse.audit().filter(F.col("table_name") == plan.spec.name).select("file_id")
-        status = status.join(done, "file_id", "left_anti")
+        status = status.join(warehouse.settled_files(plan.spec), "file_id", "left_anti")
     rows = [r.asDict() for r in status.orderBy("delivered_at", "file_id").collect()]
     refused = [r["file_id"] for r in rows if r["refused"]]
     texts = {}
@@ -145,13 +144,22 @@ def load_feed(
     warehouse.create_tables([spec])
     catalog = feed_files(files, spec)
     if skip_audited:
-        done = warehouse.audit().filter(F.col("table_name") == spec.name).select("file_id")
-        catalog = catalog.join(done, "file_id", "left_anti")
-    pending = [r[0] for r in catalog.select("file_id").collect()]
+        catalog = catalog.join(warehouse.settled_files(spec), "file_id", "left_anti")
+    names = {r["file_id"]: r["file_name"] for r in catalog.select("file_id", "file_name").collect()}
+    pending = list(names)
     result = FeedResult(spec.name)
     if not pending:
         return result
-    inputs = StagedFiles(spark, warehouse, spec, files, lines, pending, strict)
+    start = now_utc()
+    try:
+        inputs = StagedFiles(spark, warehouse, spec, files, lines, pending, strict)
+    except Exception as exc:  # none of the files could be read; each gets its audit row and is tried again next time
+        result.outcomes = [
+            FileOutcome(i, spec.name, names[i], "failed", 0, 0, condition=f"error: {type(exc).__name__}: {exc}")
+            for i in sorted(pending)
+        ]
+        _audit(warehouse, spec, result.outcomes, start)
+        return result
     try:
         todo = inputs.todo
         if commit == "run":
@@ -192,8 +200,10 @@ class StagedFiles:
         catalog = feed_files(files, spec).join(ids, "file_id", "left_semi")
         lines.join(ids, "file_id", "left_semi").write.partitionBy("file_id").parquet(self.raw_path)
         raw = spark.read.schema(spec.line_schema).parquet(self.raw_path)
-        FeedPlan(spec, catalog, raw, strict=strict).survivors.write.partitionBy("file_id").parquet(self.rows_path)
-        survivors = spark.read.parquet(self.rows_path)
+        survivors = FeedPlan(spec, catalog, raw, strict=strict).survivors
+        self.rows_schema = survivors.schema
+        survivors.write.partitionBy("file_id").parquet(self.rows_path)
+        survivors = spark.read.schema(self.rows_schema).parquet(self.rows_path)
         self.plan = FeedPlan(spec, catalog, raw, strict=strict, survivors=survivors)
         self.todo = pending_files(self.plan)
         part = Warehouse.partition_column(spec)
@@ -205,7 +215,7 @@ class StagedFiles:
 
     def survivors(self, file_id: int | None = None) -> DataFrame:
         """Typed one-row-per-key rows (with file_id) of one pending file, or of all."""
-        df = self.spark.read.parquet(self.rows_path).select("file_id", *typed_columns(self.spec))
+        df = self.spark.read.schema(self.rows_schema).parquet(self.rows_path).select("file_id", *typed_columns(self.spec))
         return df if file_id is None else df.filter(F.col("file_id") == file_id)
 
     def remove(self) -> None:
@@ -223,6 +233,7 @@ def _load_one(spark, warehouse, spec, inputs, facts, result, budget, sql_step) -
 
     Replacing the staging table and merging into the target are independent
     writes, so they run as concurrent Spark jobs; the audit row follows both.
+    A run that is stopped meanwhile leaves no row, so the next one takes the file again.
     """
     if budget is not None:
         budget.take()
@@ -246,9 +257,8 @@ def _load_one(spark, warehouse, spec, inputs, facts, result, budget, sql_step) -
             staging.result()
     except Exception as exc:  # the audit row records any read or merge error
         outcome.status = "failed"
-        outcome.condition = f"error: {type(exc).__name__}: {str(exc)[:500]}"
-    finally:
-        _audit(warehouse, spec, [outcome], start)
+        outcome.condition = f"error: {type(exc).__name__}: {exc}"
+    _audit(warehouse, spec, [outcome], start)
     result.outcomes.append(outcome)
 
 

@@ -271,8 +271,8 @@ def cast_to_schema(spark: SparkSession, folder: str) -> DataFrame:
     return p.select("file_id", "row_no", *typed_columns(BALANCES), bad.cast("int").alias("bad_fields"))
 
 
-INTEGER_LITERAL = r"^[+-]?[0-9]+$"
-DECIMAL_LITERAL = r"^[+-]?[0-9]+(\.[0-9]*)?$"
+INTEGER_LITERAL = r"^[+-]?[0-9]+\z"
+DECIMAL_LITERAL = r"^[+-]?[0-9]+(\.[0-9]*)?\z"
 
 
 def csv_infer_schema(spark: SparkSession, folder: str) -> DataFrame:

@@ -26,17 +26,6 @@ def extract_files(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "extract_files")
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Round-robin the rows over all cores when the input has fewer splits than cores.
-
-    A large input already arrives in many splits and is left alone; a small
-    one stored as a single Parquet row group would otherwise be parsed by one
-    task.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
-
-
 def line_rows(spark: SparkSession, folder: str, spec: TableSpec) -> DataFrame:
     """The raw line rows of one feed, in the spec's field order."""
     df = read_table(spark, folder, spec.line_table)
