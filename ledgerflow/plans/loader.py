@@ -280,12 +280,11 @@ def merge_batch(warehouse: Warehouse, spec: TableSpec, batch: DataFrame, months:
     tag = uuid.uuid4().hex[:8]
     seen_current, seen_kept, seen_batch = (Observation(f"{n}-{tag}") for n in ("current", "kept", "batch"))
     one = F.count(F.lit(1)).alias("n")
-    current = warehouse.stored(spec).filter(F.col("month").isin(months)).select(*spec.target_names)
-    current = current.observe(seen_current, one)
+    current = warehouse.target(spec, months).observe(seen_current, one)
     keys = batch.select(*spec.key)
     kept = current.join(keys, list(spec.key), "left_anti").observe(seen_kept, one)
     rows = batch.select(*spec.target_names).observe(seen_batch, one)
-    warehouse.overwrite_months(spec, kept.unionByName(rows))
+    warehouse.replace_months(spec, kept.unionByName(rows))
     updated = _observed_rows(seen_current) - _observed_rows(seen_kept)
     return _observed_rows(seen_batch) - updated, updated
 

@@ -13,6 +13,7 @@ from ledgerflow.banking import BALANCES
 from ledgerflow.functions.parsing import parse_decimal, parse_integer
 from ledgerflow.plans import loader
 from ledgerflow.plans.loader import load_feed
+from ledgerflow.sources.warehouse import Warehouse
 
 ROWS = [(1, 1, "01.01.2020", "1", "10", "1.5"), (2, 1, "02.01.2020", "1", "10", "2.5")]
 
@@ -50,6 +51,27 @@ def test_stopped_file_leaves_no_audit_row_and_is_loaded_later(spark, warehouse,
     assert warehouse.target(BALANCES).count() == 2
 
 
+@pytest.mark.parametrize("step", ["_publish", "append_audit"])
+def test_merge_stopped_around_its_publication_loses_no_rows(spark, warehouse, monkeypatch, step):
+    files = catalog(spark, [(1, "ft_balance_f"), (2, "ft_balance_f")])
+    rows = lines(spark, BALANCES, [*ROWS, (2, 2, "01.01.2020", "1", "10", "9.5")])
+    load_feed(spark, warehouse, BALANCES, files.filter("file_id = 1"), rows, skip_audited=True)
+
+    def stop(*args):
+        raise KeyboardInterrupt
+
+    with monkeypatch.context() as patched:
+        patched.setattr(warehouse, step, stop)
+        with pytest.raises(KeyboardInterrupt):
+            load_feed(spark, warehouse, BALANCES, files, rows, skip_audited=True)
+    published = step == "append_audit"
+    assert sorted(float(r["balance_out"]) for r in warehouse.target(BALANCES).collect()) == ([2.5, 9.5] if published else [1.5])
+    again = Warehouse(spark, warehouse.root)
+    load_feed(spark, again, BALANCES, files, rows, skip_audited=True)
+    assert _audit(again) == [(1, "success"), (2, "success")]
+    assert sorted(float(r["balance_out"]) for r in again.target(BALANCES).collect()) == [2.5, 9.5]
+
+
 def test_header_only_file_is_accepted(spark, warehouse):
     result = load_feed(spark, warehouse, BALANCES, catalog(spark, [(1, "ft_balance_f")]), lines(spark, BALANCES, []))
     assert [(o.status, o.rows_read) for o in result.outcomes] == [("success", 0)]
