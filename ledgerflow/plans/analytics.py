@@ -145,8 +145,15 @@ def with_rate(left: DataFrame, currency: str, day: str, rates: DataFrame) -> Dat
 
 
 def to_home(amount: Column, rate: Column) -> Column:
-    """Amount times rate, rounded half away from zero to 4 places."""
-    return F.round(amount.cast("decimal(21,4)") * rate, 4).cast(MONEY)
+    """Amount times rate, rounded half away from zero to 4 places.
+
+    The whole and the fractional part of the rate are multiplied apart: each
+    product fits a decimal with all its places, for sums of up to 24 digits.
+    """
+    amount = amount.cast("decimal(28,4)")
+    fraction = (rate % 1).cast("decimal(8,8)")
+    whole = (rate - fraction).cast("decimal(9,0)")
+    return (amount * whole + F.round(amount * fraction, 4)).cast(MONEY)
 
 
 def rate_gaps(rates: DataFrame) -> DataFrame:

@@ -5,7 +5,10 @@ from __future__ import annotations
 import datetime as dt
 from decimal import Decimal
 
-from ledgerflow.plans.analytics import balances_as_of_day, ledger_turnover_monthly
+import pytest
+from pyspark.sql import functions as F
+
+from ledgerflow.plans.analytics import balances_as_of_day, ledger_turnover_monthly, to_home
 
 D = dt.date
 ACCOUNTS = [(1, D(2019, 1, 1), "10101x", 7), (1, D(2019, 7, 1), "20202x", 7), (2, D(2019, 1, 1), "10101y", 7), (3, D(2019, 9, 1), "10101z", 7)]
@@ -42,3 +45,18 @@ def test_levels_add_up_to_the_month(spark):
         (7, "ledger", "A", "10101"): (1, 1, 0), (7, "ledger", None, "20202"): (1, 0, 1), (7, "ledger1", "A", None): (1, 1, 0), (7, "ledger1", None, None): (1, 0, 1),
         (7, "chapter", "A", None): (1, 1, 0), (7, "chapter", None, None): (1, 0, 1), (7, "total", None, None): (2, 1, 1),
     }
+
+
+@pytest.mark.parametrize(
+    "amount, rate, home",
+    [
+        ("0.0001", "0.49999999", "0.0000"),
+        ("0.0001", "0.50000000", "0.0001"),
+        ("-0.0001", "1.50000000", "-0.0002"),
+        ("100000000000000000.0001", "64.12345678", "6412345678000000000.0064"),
+        ("12.5000", None, None),
+    ],
+)
+def test_home_amount_is_exact_before_it_is_rounded(spark, amount, rate, home):
+    amount, rate = F.lit(amount).cast("decimal(38,4)"), F.lit(rate).cast("decimal(17,8)")
+    assert spark.range(1).select(to_home(amount, rate).cast("string")).first()[0] == home
