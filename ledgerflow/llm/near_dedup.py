@@ -18,8 +18,9 @@ each class is compared with one hub only, which links most families.  Then only
 pairs across the components found so far are left, and each has a side outside
 its shingle's most common component.
 
-Frequencies are counted in a table of fixed width.  It only sets the order, and
-any order gives the same links.
+Frequencies are counted in a table of fixed width, where rare shingles fill every
+cell about equally; what a cell holds beyond that comes from frequent ones.  The
+table only sets the order, and any order gives the same links.
 
 Defined results: NULL texts and texts without words have no shingles and link
 with nothing.  A text shorter than a shingle is one shingle.  Rows that repeat an
@@ -43,7 +44,7 @@ from .locator import with_locator
 
 SHINGLE = 5
 PERCENT = 80
-CELLS = 1 << 18
+CELLS = 1 << 20
 BITMAP_WORDS = 16
 
 _ODD = np.uint64(0x9E3779B97F4A7C15)
@@ -82,7 +83,7 @@ def shingle_set(text: str | None, size: int = SHINGLE) -> np.ndarray:
 
 
 def _frequencies(docs: DataFrame, words: int) -> np.ndarray:
-    """Binary logarithm of the number of shingles in each cell of the frequency table."""
+    """How far each cell of the frequency table stands out from the usual count, on a logarithmic scale."""
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         cells = np.zeros(CELLS, np.int64)
@@ -93,10 +94,12 @@ def _frequencies(docs: DataFrame, words: int) -> np.ndarray:
         yield pd.DataFrame({"cell": used, "n": cells[used]})
 
     counted = docs.select("text").mapInPandas(count, "cell int, n bigint").groupBy("cell").agg(F.sum("n").alias("n"))
-    levels = np.zeros(CELLS, np.uint8)
+    totals = np.zeros(CELLS)
     found = counted.toPandas()
-    levels[found["cell"].to_numpy(np.int64)] = np.log2(found["n"].to_numpy(np.float64) + 1) * 2
-    return levels
+    totals[found["cell"].to_numpy(np.int64)] = found["n"]
+    usual = np.median(totals)
+    excess = np.maximum(totals - usual, 0) / np.sqrt(usual + 1)
+    return (np.log2(excess + 1) * 4).astype(np.uint8)
 
 
 def _described(text: Column, levels: np.ndarray, percent: int, words: int) -> Column:
