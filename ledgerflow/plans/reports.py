@@ -439,7 +439,7 @@ def csv_scan(spark: SparkSession, folder: str) -> DataFrame:
 
     path = f"{new_path(spark, 'extracts')}/{BALANCES.name}"
     write_extracts(extract_files(spark, folder), line_rows(spark, folder, BALANCES), BALANCES, path)
-    return read_extracts(spark, path, BALANCES)
+    return read_extracts(spark, path, BALANCES).drop("surplus")
 
 
 CSV_SCAN_SQL = """
