@@ -11,7 +11,8 @@ set-based pass (:class:`~ledgerflow.plans.feed_plan.FeedPlan`), and so are the
 per-file survivors, written once partitioned by file; the per-file loop then
 only stages each file's rows and moves its survivors into the target.  With ``commit="run"`` the loop collapses to a single merge of
 all accepted files (exactly equal, since each upsert replaces whole rows),
-which is how a large backlog should be caught up.
+which is how a large backlog should be caught up.  A custom SQL step still
+runs on each file by itself, before the newest version of a key is chosen.
 
 ``load_all`` creates every table, then runs the six feeds concurrently and
 independently: an error in one feed is recorded and never stops another.
@@ -218,6 +219,23 @@ class StagedFiles:
         df = self.spark.read.schema(self.rows_schema).parquet(self.rows_path).select("file_id", *typed_columns(self.spec))
         return df if file_id is None else df.filter(F.col("file_id") == file_id)
 
+    def apply_step(self, sql_step: str, accepted: list[dict]) -> tuple[DataFrame | None, dict[int, str]]:
+        """The rows (with file_id) that the SQL step makes of each accepted file, and the errors by file.
+
+        The step may look at several rows at once, so it sees one file at a time.
+        """
+        path, errors = f"{self.root}/derived", {}
+        for facts in accepted:
+            fid = facts["file_id"]
+            try:
+                rows = _apply_sql(self.spark, self.survivors(fid).drop("file_id"), sql_step, self.spec)
+                rows.write.parquet(f"{path}/file_id={fid}")
+            except Exception as exc:  # the file's audit row records it; the other files go on
+                errors[fid] = f"error: {type(exc).__name__}: {exc}"
+        if len(errors) == len(accepted):
+            return None, errors
+        return self.spark.read.schema(self.survivors().schema).parquet(path), errors
+
     def remove(self) -> None:
         remove_own_folder(self.spark, self.root)
 
@@ -309,20 +327,26 @@ def _load_run(spark, warehouse, spec, inputs, todo, result, budget, sql_step) ->
             budget.take()
     warehouse.replace_staging(spec, inputs.raw(todo[-1]["file_id"]))
     accepted = [r for r in todo if not r["refused"]]
-    if accepted:
-        order = spark.createDataFrame([(r["file_id"], i) for i, r in enumerate(todo)], "file_id long, _load_rank int")
-        ranked = inputs.survivors().join(order, "file_id")
+    keys = {r["file_id"]: int(r["keys"]) for r in todo}
+    rows, errors = (inputs.survivors() if accepted else None), {}
+    if accepted and sql_step:
+        rows, errors = inputs.apply_step(sql_step, accepted)
+        counts = rows.groupBy("file_id").count().collect() if rows is not None else []
+        keys = dict.fromkeys(keys, 0) | {r["file_id"]: r["count"] for r in counts}
+    if rows is not None:
+        order = spark.createDataFrame([(r["file_id"], i) for i, r in enumerate(accepted)], "file_id long, _load_rank int")
+        ranked = rows.join(order, "file_id")
         rest = [c for c in spec.target_names if c not in spec.key]
         batch = ranked.groupBy(*spec.key).agg(
             F.max_by(F.struct(*rest), F.col("_load_rank")).alias("_v")
         ).select(*spec.key, "_v.*")
-        batch = _apply_sql(spark, batch.select(*spec.target_names), sql_step, spec)
-        merge_batch(warehouse, spec, batch)
+        merge_batch(warehouse, spec, batch.select(*spec.target_names))
     outcomes = []
     for r in todo:
-        o = FileOutcome(r["file_id"], spec.name, r["file_name"], "failed" if r["refused"] else "success",
-                        int(r["rows_read"]), int(r["keys"]))
-        o.condition = r["condition"] if r["refused"] else f"Table {spec.name} loaded in a catch-up run."
+        error = errors.get(r["file_id"])
+        o = FileOutcome(r["file_id"], spec.name, r["file_name"], "failed" if r["refused"] or error else "success",
+                        int(r["rows_read"]), keys[r["file_id"]])
+        o.condition = r["condition"] if r["refused"] else error or f"Table {spec.name} loaded in a catch-up run."
         if r["refused"] and not o.condition:
             o.condition = "refused: header does not match the table"
         outcomes.append(o)

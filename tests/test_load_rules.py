@@ -245,6 +245,20 @@ def test_custom_sql_step_runs_between_staging_and_merge(spark, warehouse):
     assert {tuple(r) for r in warehouse.target(BALANCES).collect()} == {(D(2020, 1, 1), 1, 10, Decimal("1.0000"))}
 
 
+def test_custom_sql_step_gives_the_same_target_in_a_catch_up_run(spark, warehouse, tmp_path):
+    files = catalog(spark, [(1, "ft_balance_f"), (2, "ft_balance_f"), (3, "ft_balance_f")])
+    rows = [(1, 1, "01.01.2020", "1", "10", "1"), (1, 2, "01.01.2020", "2", "10", "2"), (2, 1, "01.01.2020", "1", "10", "NA"),
+            (3, 1, "01.01.2020", "2", "10", "3"), (3, 2, "no date", "3", "10", "4")]
+    step = "SELECT * FROM {staged} WHERE balance_out IS NOT NULL"
+    found = []
+    for wh, commit in ((warehouse, "file"), (type(warehouse)(spark, str(tmp_path / "catch_up")), "run")):
+        load_feed(spark, wh, BALANCES, files, lines(spark, BALANCES, rows), sql_step=step, commit=commit)
+        audit = {(r["file_id"], r["status"], r["rows_merged"]) for r in wh.audit().collect()}
+        found.append(({tuple(r) for r in wh.target(BALANCES).collect()}, audit))
+    assert found[0] == found[1]
+    assert found[1][0] == {(D(2020, 1, 1), 1, 10, Decimal("1.0000")), (D(2020, 1, 1), 2, 10, Decimal("2.0000"))}
+
+
 def test_staging_holds_the_last_file_as_text(spark, warehouse):
     files = catalog(spark, [(1, "ft_balance_f"), (2, "ft_balance_f")])
     rows = [(1, 1, "01.01.2020", "1", "10", "1"), (2, 7, " 2020-01-01", "1", "10", "1,5", "x"),
