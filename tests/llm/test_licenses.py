@@ -6,7 +6,7 @@ import re
 
 from pyspark.sql import functions as F
 
-from ledgerflow.llm.licenses import TEMPLATES, admissible_sizes, find_notices
+from ledgerflow.llm.licenses import TEMPLATES, admissible_sizes, find_notices, license_texts
 
 # Made-up lines around real licence wordings.
 LINES = [
@@ -49,3 +49,26 @@ def test_notices_match_plain_comparison(spark):
 def test_admissible_sizes_lose_nothing(spark):
     for row in spark.range(1, 30).select("id", admissible_sizes(F.col("id"), 0.8).alias("sizes")).collect():
         assert row["sizes"] == [b for b in range(1, 60) if 2 * min(row["id"], b) / (row["id"] + b) >= 0.8]
+
+
+def test_notices_are_found_across_line_breaks_and_inside_paragraphs(spark):
+    texts = dict(license_texts())
+    # Made-up documents around real licence wordings.
+    docs = [
+        (1, "Some code.\n\n// Use of this source code is governed by a BSD-style\n// license that can be found in the LICENSE file.\nint x;"),
+        (2, "We wrote this tool last year. Released under the MIT License. Have fun with it."),
+        (3, "Copyright Jane Doe\n" + " ".join(texts["MIT"].split()) + "\nThe end."),
+        (4, "Read me first.\n" + texts["AGPL-3.0"]),
+        (5, texts["BSD-2-Clause"] + "\nAnd now for something else.\n" + texts["BSD-3-Clause"]),
+        (6, "The software was released last year and the license is not known."),
+    ]
+    templates = spark.createDataFrame(TEMPLATES + license_texts(), "license string, template string")
+    got = find_notices(spark.createDataFrame(docs, "doc_id long, text string"), templates).collect()
+    found = sorted((r["doc_id"], r["line"], r["license"], round(r["likeness"], 9)) for r in got)
+    second = texts["BSD-2-Clause"].count("\n") + 2
+    assert found == [
+        (1, 2, "BSD-3-Clause", 1.0), (2, 0, "MIT", 1.0), (3, 1, "MIT", 1.0), (4, 1, "AGPL-3.0", 1.0),
+        (5, 0, "BSD-2-Clause", 1.0), (5, second, "BSD-3-Clause", 1.0),
+    ]
+    notices = {r["doc_id"]: r["notice"] for r in got}
+    assert notices[1] == "\n".join(docs[0][1].split("\n")[2:4])
