@@ -25,8 +25,8 @@ INTEGER_SHAPE = r"^[+-]?[0-9]+(\.0*)?\z"
 
 
 def decimal_shape(int_digits: int, places: int) -> str:
-    """A plain decimal: optional sign, 1..int_digits digits, optional '.' and 1..places digits."""
-    return rf"^[+-]?[0-9]{{1,{int_digits}}}(\.[0-9]{{1,{places}}})?\z"
+    """A plain decimal: optional sign, 1..int_digits digits, optional '.' and 1..places digits (no anchors)."""
+    return rf"[+-]?[0-9]{{1,{int_digits}}}(\.[0-9]{{1,{places}}})?"
 
 
 def is_null_token(raw: Column) -> Column:
@@ -54,7 +54,7 @@ def parse_integer(text: Column) -> Column:
 
 def parse_decimal(text: Column, spec: ColumnSpec) -> Column:
     """Plain decimal within the column's digit limits; commas, spaces and excess places refuse."""
-    shape = decimal_shape(spec.int_digits, spec.scale)
+    shape = rf"^{decimal_shape(spec.int_digits, spec.scale)}\z"
     return F.when(text.rlike(shape), text.try_cast(f"decimal({spec.precision},{spec.scale})"))
 
 

@@ -35,7 +35,7 @@ def sql_integer(expr: str) -> str:
 
 
 def sql_decimal(expr: str, c: ColumnSpec) -> str:
-    shape = decimal_shape(c.int_digits, c.scale)[1:-1]
+    shape = decimal_shape(c.int_digits, c.scale)
     return (
         f"CASE WHEN regexp_full_match({expr}, '{shape}') "
         f"THEN TRY_CAST({expr} AS DECIMAL({c.precision},{c.scale})) END"
