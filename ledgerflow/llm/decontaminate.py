@@ -4,7 +4,8 @@ A window is a run of consecutive words of a benchmark item.  A document can
 hold a window only if it holds all of the window's five-word shingles, so it is
 enough to look for one, the rarest in the corpus: the window's prefix.  Where
 the prefix occurs, the window must lie within the document, and its first and
-last shingle, which cover all of its words, must occur at their places.
+last shingle must occur at their places, as must every fifth between them in
+windows of over ten words: together they cover all words.
 
 The benchmark's shingles are written first, so that Spark knows their size and
 sends them to all tasks only if they are small; otherwise both sides meet in a
@@ -13,7 +14,7 @@ on, so the rest of the corpus is read but never moved.
 
 Defined results: NULL texts have no words; an item without words has no
 window; rows that repeat a document get equal results.  Shingles are compared by
-64-bit hashes, two per window.
+64-bit hashes.
 """
 
 from __future__ import annotations
@@ -22,6 +23,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..sources.scratch import stored
+from .locator import unused_name
 
 WINDOW = 10
 SHINGLE = 5
@@ -82,6 +84,7 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW) -
         )
     shared, _ = stored(shared, "shared")
 
+    middle = range(SHINGLE, window - SHINGLE, SHINGLE)
     frequency = shared.groupBy("hash").count()
     prefixes = (
         windows.select("*", F.posexplode("hashes").alias("offset", "hash"))
@@ -97,18 +100,23 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW) -
             F.get("hashes", F.lit(0)).alias("first"),
             F.element_at("hashes", -1).alias("last"),
             (F.size("hashes") - 1).alias("last_offset"),
+            *(F.get("hashes", F.least(F.lit(k), F.size("hashes") - 1)).alias(f"hash_{k}") for k in middle),
         )
     )
     start = F.col("at") - F.col("offset")
+    between = [(start + F.least(F.lit(k), F.col("last_offset"))).alias(f"at_{k}") for k in middle]
     candidates = (
         shared.join(prefixes, "hash")
         .filter((start >= 0) & (start + F.col("length") <= F.col("n_words")))
-        .select("doc", start.alias("start"), "length", "item_id", "first", "last", (start + F.col("last_offset")).alias("end"))
+        .select("doc", start.alias("start"), "length", "item_id", "first", "last", (start + F.col("last_offset")).alias("end"), *(f"hash_{k}" for k in middle), *between)
         .distinct()
     )
     place = shared.select("doc", "at", "hash").distinct()
     begins = place.select("doc", F.col("at").alias("start"), F.col("hash").alias("first"))
     ends = place.select("doc", F.col("at").alias("end"), F.col("hash").alias("last"))
+    for k in middle:
+        inner = place.select("doc", F.col("at").alias(f"at_{k}"), F.col("hash").alias(f"hash_{k}"))
+        candidates = candidates.join(inner, ["doc", f"at_{k}", f"hash_{k}"], "left_semi")
     return (
         candidates.join(begins, ["doc", "start", "first"], "left_semi")
         .join(ends, ["doc", "end", "last"], "left_semi")
@@ -157,8 +165,9 @@ def contamination(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW) -
 
 def without_passages(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW) -> DataFrame:
     """The rows of ``docs``, with all their columns, that hold no window of ``benchmark``."""
-    found = find_passages(docs, benchmark, window).select(F.col("doc").alias("_doc")).distinct()
-    return docs.withColumn("_doc", _document()).join(found, "_doc", "left_anti").drop("_doc")
+    name = unused_name(docs, "_doc")
+    found = find_passages(docs, benchmark, window).select(F.col("doc").alias(name)).distinct()
+    return docs.withColumn(name, _document()).join(found, name, "left_anti").drop(name)
 
 
 def contaminated_documents(spark: SparkSession, folder: str) -> DataFrame:

@@ -25,7 +25,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..sources.scratch import new_path, stored
-from .locator import with_locator
+from .locator import chosen_rows, with_locator
 
 WHITE_SPACE = " \t\n\x0b\x0c\r"
 STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -113,9 +113,8 @@ def duplicate_groups(docs: DataFrame, digest: Callable[[Column], Column] = sha25
 
 def without_duplicates(docs: DataFrame) -> DataFrame:
     """The rows of ``docs`` that stay, with all their columns."""
-    located = with_locator(docs)
-    staying = _groups(located, sha256).filter(F.col("rank.at") == F.col("keeper.at"))
-    return located.join(staying.select(F.col("rank.at").alias("_at")), "_at", "left_semi").drop("_at")
+    staying = F.col("rank.at") == F.col("keeper.at")
+    return chosen_rows(docs, lambda d: _groups(d, sha256).filter(staying).select(F.col("rank.at").alias("_at")))
 
 
 def exact_duplicates(spark: SparkSession, folder: str) -> DataFrame:

@@ -7,9 +7,10 @@ starts afresh at each run, so equal runs get equal results and are computed
 once per batch of documents, however often they occur.
 
 The network is trained in numpy by backpropagation through time.  It learns
-from the letter runs of at most ``TRAINING_DOCUMENTS`` labelled documents, at
-most ``TRAINING_RUNS`` distinct runs of them; both bounds are independent of
-the corpus.  Every document is then labelled from its whole text.
+from the letter runs of at most ``TRAINING_DOCUMENTS`` labelled documents per
+language, so that rare languages are learned too, and at most ``TRAINING_RUNS``
+distinct runs of them; both bounds are independent of the corpus.  Every document
+is then labelled from its whole text.
 
 A NULL text, or one without a letter, is ``und`` with score 0.
 """
@@ -24,10 +25,11 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from .splits import held_out
 
-TRAINING_DOCUMENTS = 4000
+TRAINING_DOCUMENTS = 1000
 TRAINING_RUNS = 200_000
 UNDETERMINED = "und"
 
@@ -146,7 +148,7 @@ def _letters(token: bytes) -> list[bytes]:
     text = token.decode("utf-8")
     if text.isalpha() and len(token) <= LONGEST_RUN:
         return [token]
-    return [piece for run in _RUNS.findall(text) if not run.isnumeric() for piece in _pieces(run)]
+    return [piece for run in _RUNS.findall(text) if any(map(str.isalpha, run)) for piece in _pieces(run)]
 
 
 def _codes(pieces: list[bytes]) -> np.ndarray:
@@ -160,12 +162,13 @@ def train(
     """Fit a tagger to letter runs with their language and number of occurrences, using Adam.
 
     Batches hold pieces of one length, so no position is padding.  Frequent runs
-    are drawn more often, by the square root of their count.
+    are drawn more often, by the square root of their count.  Without any runs, the
+    tagger knows ``UNDETERMINED`` only.
     """
     languages = sorted(set(labels))
-    if not languages:
-        raise ValueError("no labelled documents to learn from")
     rng = np.random.default_rng(seed)
+    if not languages:
+        return ByteTagger.fresh([UNDETERMINED], rng)
     by_length: dict[int, list[tuple[bytes, int, float]]] = {}
     for run, label, count in zip(runs, labels, counts):
         for piece in _pieces(run):
@@ -242,16 +245,16 @@ class DocumentPooler:
 
 
 def fit(docs: DataFrame, documents: int = TRAINING_DOCUMENTS, runs: int = TRAINING_RUNS) -> ByteTagger:
-    """Train on up to ``documents`` rows of ``docs`` (doc_id, text, lang) that are not held out.
+    """Train on up to ``documents`` rows per language of ``docs`` (doc_id, text, lang) that are not held out.
 
     The rows are those whose ids have the smallest hashes, the same at every run.
     """
     mixed = F.xxhash64(F.col("doc_id"))
     sample = (
         docs.filter(F.col("lang").isNotNull() & F.col("text").isNotNull() & ~held_out(F.col("doc_id")))
+        .select("doc_id", "lang", F.row_number().over(Window.partitionBy("lang").orderBy(mixed, "doc_id")).alias("place"))
+        .filter(F.col("place") <= documents)
         .select("doc_id", "lang")
-        .orderBy(mixed, "doc_id")
-        .limit(documents)
         .distinct()
     )
     words = F.explode(F.regexp_extract_all(F.lower("text"), F.lit(r"(\p{L}+)")))

@@ -40,7 +40,7 @@ from pyspark.sql import functions as F
 
 from ..operators.graph import connected_components
 from ..sources.scratch import discard, stored
-from .locator import with_locator
+from .locator import chosen_rows, with_locator
 
 SHINGLE = 5
 PERCENT = 80
@@ -93,10 +93,15 @@ def _frequencies(docs: DataFrame, words: int) -> np.ndarray:
         used = np.flatnonzero(cells)
         yield pd.DataFrame({"cell": used, "n": cells[used]})
 
+    def packed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            cells, n = batch["cell"].to_numpy("<i4").tobytes(), batch["n"].to_numpy("<i8").tobytes()
+            yield pd.DataFrame({"cells": [cells], "n": [n]})
+
     counted = docs.select("text").mapInPandas(count, "cell int, n bigint").groupBy("cell").agg(F.sum("n").alias("n"))
     totals = np.zeros(CELLS)
-    found = counted.toPandas()
-    totals[found["cell"].to_numpy(np.int64)] = found["n"]
+    for row in counted.mapInPandas(packed, "cells binary, n binary").toLocalIterator():
+        totals[np.frombuffer(row["cells"], "<i4")] = np.frombuffer(row["n"], "<i8")
     usual = np.median(totals)
     excess = np.maximum(totals - usual, 0) / np.sqrt(usual + 1)
     return (np.log2(excess + 1) * 4).astype(np.uint8)
@@ -278,9 +283,7 @@ def near_duplicates(docs: DataFrame, percent: int = PERCENT, words: int = SHINGL
 
 def without_near_duplicates(docs: DataFrame, percent: int = PERCENT, words: int = SHINGLE) -> DataFrame:
     """The rows of ``docs``, with all their columns, that come first in their component."""
-    located = with_locator(docs)
-    staying = _components(located, percent, words).filter(F.col("_at") == F.col("first._at")).select("_at")
-    return located.join(staying, "_at", "left_semi").drop("_at")
+    return chosen_rows(docs, lambda d: _components(d, percent, words).filter(F.col("_at") == F.col("first._at")).select("_at"))
 
 
 def near_duplicate_components(spark: SparkSession, folder: str) -> DataFrame:

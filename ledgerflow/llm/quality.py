@@ -101,10 +101,11 @@ def fit_moments(counts: np.ndarray, sums: np.ndarray, products: np.ndarray, shri
     """The discriminant of per-class counts (2), sums (2, d) and sums of products (2, d, d).
 
     A class without rows takes the other's moments, so every score is then the prior.
+    Without any rows, every score is one half.
     """
-    total = counts.sum()
+    total, d = counts.sum(), sums.shape[1]
     if not total:
-        raise ValueError("no labelled documents to learn from")
+        return Discriminant(np.zeros((2, d)), np.zeros((2, d, d)), np.zeros(2))
     scale = np.sqrt(np.maximum(np.diag(products.sum(0)) / total - np.square(sums.sum(0) / total), 1e-6))
     means, whiteners, offsets = [], [], []
     for c in (0, 1):

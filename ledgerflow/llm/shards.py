@@ -13,6 +13,8 @@ stride.  A trainer reads sequentially and resumes at any slot by seeking.
 A shard is written under another name and then moved, so a task that is
 repeated after an executor was lost leaves one whole file.  Only the end of an
 input split is padded, with the separator.  An empty table gives no shard.
+NULL texts are empty, so only their separator is written; repeated rows are all
+written.
 """
 
 from __future__ import annotations
@@ -29,11 +31,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..sources.scratch import new_path, stored
-from .tokens import SEPARATOR, document_ids, number_of_ids, read_vocabulary
+from .tokens import SEPARATOR, document_ids, encoder, number_of_ids, read_vocabulary
 
 LENGTH = 2048
 PER_SHARD = 4096
 KEY = 20240229
+MOST_TASKS = 20_000
 DTYPE = "<u2"
 
 
@@ -81,6 +84,8 @@ def write_shards(
     ``docs`` must be read straight from files: it is read twice, first to count
     the sequences of every split, then to place them.
     """
+    if encoder(vocabulary).max_token_value > np.iinfo(DTYPE).max:
+        raise ValueError(f"ids of this vocabulary do not fit into {DTYPE}")
     texts = docs.select("text")
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -133,9 +138,10 @@ def write_shards(
         finish()
 
     shards = max(-(-total // per_shard), 1)
+    tasks = min(shards, MOST_TASKS)
     written = (
         texts.mapInPandas(place, "slot bigint, shard bigint, ids binary")
-        .repartitionByRange(shards, "shard")
+        .repartitionById(tasks, F.expr(f"CAST(shard * {tasks} div {shards} AS INT)"))
         .sortWithinPartitions("slot")
         .mapInPandas(write, "slot bigint, shard bigint, byte_offset bigint, ids_crc32 bigint")
     )

@@ -8,15 +8,22 @@ from __future__ import annotations
 
 import base64
 import os
+import re
+from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import tiktoken
 
 END_OF_TEXT = {"<|endoftext|>": 50256}
-SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s++$|\s+(?!\S)|\s+"""
 SEPARATOR = 0
 
+# The characters that \s matches in the split pattern; a run of them before a word is one piece, its last one aside.
+_SPACE = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
+_LONG_SPACE = re.compile(f"[{_SPACE}]{{10000,}}(?=[{_SPACE}][^{_SPACE}])")
+
 
 def read_vocabulary(folder: str | None = None) -> bytes:
     """The ranked vocabulary in ``folder``, by default the one that ``TOKENIZER_DIR`` names."""
@@ -30,11 +37,20 @@ def encoder(vocabulary: bytes) -> tiktoken.Encoding:
     return tiktoken.Encoding("corpus", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens=END_OF_TEXT)
 
 
+def _ids(vocabulary: bytes, text: str | None) -> Iterator[list[int]]:
+    """Ids of a text, in parts: the split pattern cannot step back over a very long run of white space."""
+    text, start = text or "", 0
+    for run in _LONG_SPACE.finditer(text):
+        yield encoder(vocabulary).encode(text[start : run.end()], allowed_special="all")
+        start = run.end()
+    yield encoder(vocabulary).encode(text[start:], allowed_special="all")
+
+
 def document_ids(vocabulary: bytes, text: str | None) -> np.ndarray:
     """Ids of a text (NULL: empty) and then one ``SEPARATOR``, as little-endian unsigned 32-bit numbers."""
-    return np.array([*encoder(vocabulary).encode(text or "", allowed_special="all"), SEPARATOR], "<u4")
+    return np.array([*chain.from_iterable(_ids(vocabulary, text)), SEPARATOR], "<u4")
 
 
 def number_of_ids(vocabulary: bytes, text: str | None) -> int:
     """The length of :func:`document_ids`."""
-    return len(encoder(vocabulary).encode(text or "", allowed_special="all")) + 1
+    return sum(map(len, _ids(vocabulary, text))) + 1

@@ -5,7 +5,7 @@ from __future__ import annotations
 import random
 import re
 
-from ledgerflow.llm.decontaminate import contamination
+from ledgerflow.llm.decontaminate import contamination, without_passages
 
 WORD = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
 
@@ -55,3 +55,13 @@ def test_odd_rows(spark):
 def test_empty_tables(spark):
     _compare(spark, [], [(1, "a b")])
     _compare(spark, [(1, "a b")], [])
+
+
+def test_long_windows_are_compared_word_by_word(spark):
+    words = [f"w{i}" for i in range(23)]
+    items = spark.createDataFrame([(1, " ".join(words))], "item_id long, text string")
+    texts = [" ".join(words)] + [" ".join([*words[:i], "other", *words[i + 1 :]]) for i in range(23)]
+    docs = spark.createDataFrame([(i, t, "kept") for i, t in enumerate(texts)], "doc_id long, text string, _doc string")
+    kept = without_passages(docs, items, window=23)
+    assert kept.columns == docs.columns
+    assert sorted(r["doc_id"] for r in kept.collect()) == list(range(1, 24))

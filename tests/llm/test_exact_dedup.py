@@ -63,3 +63,10 @@ def test_kept_rows_have_all_their_columns(spark):
 
 def test_empty_table(spark):
     assert duplicate_groups(_docs(spark, [])).count() == 0
+
+
+def test_columns_with_the_names_of_helpers_stay(spark):
+    docs = spark.createDataFrame([(1, "a b", "x", "y"), (2, "ab", "z", "w"), (3, "c", None, "v")], "doc_id long, text string, _at string, _AT_ string")
+    kept = without_duplicates(docs)
+    assert kept.columns == docs.columns
+    assert sorted(map(tuple, kept.collect())) == [(1, "a b", "x", "y"), (3, "c", None, "v")]

@@ -7,6 +7,7 @@ import os
 import numpy as np
 import pytest
 
+from ledgerflow.llm import language, quality
 from ledgerflow.llm.language import ByteTagger, DocumentPooler, label_documents
 from ledgerflow.llm.quality import fit_moments, score_documents, statistics
 
@@ -29,8 +30,8 @@ def test_gradients_match_differences():
 
 def test_texts_without_letters_are_undetermined():
     pooler = DocumentPooler(ByteTagger.fresh(["a", "b"], np.random.default_rng(0)))
-    labels = pooler.label([None, "", "12 ² ½ !?", "a", "„ö“", "x" * 100000])
-    assert [name == "und" for name, _ in labels] == [True, True, True, False, False, False]
+    labels = pooler.label([None, "", "12 ² ½ !?", "a", "„ö“", "x" * 100000, "一。二"])
+    assert [name == "und" for name, _ in labels] == [True, True, True, False, False, False, False]
     assert all(0 <= score <= 1 for _, score in labels)
 
 
@@ -56,3 +57,21 @@ def test_one_missing_class_still_gives_scores():
     gram = np.stack([np.zeros((x.shape[1],) * 2), x.T @ x])
     model = fit_moments(np.array([0, len(x)]), np.stack([0 * x[0], x.sum(0)]), gram, 0.1)
     assert (model.score(x) > 0.5).all()
+
+
+def test_nothing_to_learn_from(spark):
+    docs = spark.createDataFrame([(1, "some text", None)], "doc_id long, text string, lang string")
+    labels = spark.createDataFrame([], "doc_id long, quality int")
+    for rows in (docs, docs.limit(0)):
+        model = quality.fit(rows, labels)
+        assert [r[0] for r in docs.select(quality.quality_score(model, docs.text)).collect()] == [0.5]
+        tagger = language.fit(rows)
+        assert [r[0]["lang_pred"] for r in docs.select(language.language_of(tagger, docs.text)).collect()] == ["und"]
+
+
+def test_a_rare_language_is_learned(spark):
+    # Made-up words of two scripts; one document in 60 is in the second.
+    rows = [(i, "żółw łódź ćma " * 5 if i % 60 == 7 else "stone river hill " * 5, "pl" if i % 60 == 7 else "en") for i in range(600)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    tagger = language.fit(docs, documents=20)
+    assert tagger.languages == ["en", "pl"]

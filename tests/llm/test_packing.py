@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import base64
 import os
 import random
+import zlib
 
 import numpy as np
 import pytest
@@ -15,6 +17,7 @@ from ledgerflow.llm.tokens import document_ids, read_vocabulary
 
 # Made-up texts, some longer than a sequence.
 TEXTS = ["", None, "Two  words\n", "ünï <|endoftext|> 'll   1234 " * 3, "word " * 5000, "a" * 3000, "x y z " * 682]
+SPACES = ["a" + " " * 1_200_000 + "b", "\n" * 20_000 + "\u2003c", " " * 15_000, "x" + "\t " * 9_000 + "\x1cy  z"]
 
 
 @pytest.fixture(scope="module")
@@ -24,7 +27,7 @@ def vocabulary():
 
 def test_ids_are_those_of_the_reference_tokenizer(vocabulary):
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    for text in TEXTS:
+    for text in TEXTS + SPACES:
         expected = tokenizer.encode(text or "", add_special_tokens=False).ids + [0]
         assert document_ids(vocabulary, text).tolist() == expected
 
@@ -71,3 +74,24 @@ def test_shards_hold_every_token_and_can_be_entered_anywhere(spark, vocabulary,
     got = np.bincount(everything.ravel(), minlength=50257)
     assert (got[1:] == expected[1:]).all() and 0 <= got[0] - expected[0] < 16 * docs.rdd.getNumPartitions()
     assert (read_sequences(f"{tmp_path}/shards", 47, 9, 16, 50) == everything[47:56]).all()
+
+
+def test_shards_lie_where_their_slots_say(spark, vocabulary, tmp_path):
+    spark.createDataFrame([(f"text {i} " * 40,) for i in range(60)], "text string").write.parquet(f"{tmp_path}/docs")
+    docs = spark.read.parquet(f"{tmp_path}/docs")
+    manifest = write_shards(docs, vocabulary, f"{tmp_path}/shards", length=16, per_shard=20).collect()
+    for row in manifest:
+        assert row["shard"] == row["slot"] // 20 and row["byte_offset"] == row["slot"] % 20 * 32
+        with open(f"{tmp_path}/shards/shard-{row['shard']:06d}.bin", "rb") as f:
+            f.seek(row["byte_offset"])
+            assert zlib.crc32(f.read(32)) == row["ids_crc32"]
+
+
+def test_empty_tables_and_large_vocabularies(spark, vocabulary, tmp_path):
+    spark.createDataFrame([], "doc_id long, text string").write.parquet(f"{tmp_path}/none")
+    none = spark.read.parquet(f"{tmp_path}/none")
+    assert write_shards(none, vocabulary, f"{tmp_path}/shards").count() == 0
+    assert pack(none, vocabulary).count() == 0
+    one_more = b"%s %d\n" % (base64.b64encode(b"made up"), 1 << 16)
+    with pytest.raises(ValueError):
+        write_shards(none, vocabulary + one_more, f"{tmp_path}/other")
