@@ -10,8 +10,10 @@ from __future__ import annotations
 
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ..banking import ACCOUNTS, BALANCES, CURRENCIES, LEDGER, POSTINGS, RATES
+from ..sources.delimited import Delivery
 from ..sources.tables import extract_files, line_rows
 from ..sources.scratch import new_path
 from ..sources.warehouse import Warehouse
@@ -123,6 +125,20 @@ def load_all_feeds(spark: SparkSession, folder: str) -> DataFrame:
     return feed_summary(spark, wh, extract_files(spark, folder))
 
 
+def load_delivery(spark: SparkSession, path: str, warehouse: Warehouse | None = None) -> DataFrame:
+    """Load all feeds from the delimited text files below ``path``, a backlog in one merge per feed.
+
+    One row per file: file_id, feed, file_name, status, rows_read (repeats
+    included) and rows_merged (surviving keys; 0 if the file was refused).
+    """
+    wh = warehouse or new_warehouse(spark)
+    delivery = Delivery(spark, path)
+    load_all(spark, wh, delivery.files(), delivery.lines, skip_audited=True, commit="run")
+    return wh.audit().select(
+        "file_id", F.col("table_name").alias("feed"), F.col("csv_path").alias("file_name"), "status", "rows_read", "rows_merged"
+    )
+
+
 def restart_load(spark: SparkSession, folder: str) -> DataFrame:
     """A full load interrupted part way, then rerun: the rerun finishes only unaudited files."""
     files = extract_files(spark, folder)
