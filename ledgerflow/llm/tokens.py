@@ -11,7 +11,6 @@ import os
 import re
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import chain
 
 import numpy as np
 import tiktoken
@@ -37,18 +36,18 @@ def encoder(vocabulary: bytes) -> tiktoken.Encoding:
     return tiktoken.Encoding("corpus", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens=END_OF_TEXT)
 
 
-def _ids(vocabulary: bytes, text: str | None) -> Iterator[list[int]]:
+def _ids(vocabulary: bytes, text: str | None) -> Iterator[np.ndarray]:
     """Ids of a text, in parts: the split pattern cannot step back over a very long run of white space."""
     text, start = text or "", 0
     for run in _LONG_SPACE.finditer(text):
-        yield encoder(vocabulary).encode(text[start : run.end()], allowed_special="all")
+        yield encoder(vocabulary).encode_to_numpy(text[start : run.end()], allowed_special="all")
         start = run.end()
-    yield encoder(vocabulary).encode(text[start:], allowed_special="all")
+    yield encoder(vocabulary).encode_to_numpy(text[start:], allowed_special="all")
 
 
 def document_ids(vocabulary: bytes, text: str | None) -> np.ndarray:
     """Ids of a text (NULL: empty) and then one ``SEPARATOR``, as little-endian unsigned 32-bit numbers."""
-    return np.array([*chain.from_iterable(_ids(vocabulary, text)), SEPARATOR], "<u4")
+    return np.concatenate([*_ids(vocabulary, text), [SEPARATOR]]).astype("<u4")
 
 
 def number_of_ids(vocabulary: bytes, text: str | None) -> int:
