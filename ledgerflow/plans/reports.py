@@ -26,7 +26,7 @@ from ..functions.parsing import (
 from ..functions.timezones import utc_date, zone_wall_clock
 from ..operators.conform import parse_lines, typed_columns
 from ..operators.dedup import distinct_on
-from ..sources.tables import extract_files, line_rows, read_table
+from ..sources.tables import extract_files, feed_files, line_rows, read_table
 from .feed_plan import FeedPlan
 
 
@@ -276,7 +276,11 @@ DECIMAL_LITERAL = r"^[+-]?[0-9]+(\.[0-9]*)?\z"
 
 
 def csv_infer_schema(spark: SparkSession, folder: str) -> DataFrame:
-    """Per file and column, the type plain inference would pick, and leading zeros it would lose."""
+    """Per file and column, the type plain inference would pick, and leading zeros it would lose.
+
+    Columns of a file without line rows are text.
+    """
+    files = extract_files(spark, folder)
     parts = []
     for spec in SPECS.values():
         lines = read_table(spark, folder, spec.line_table)
@@ -290,7 +294,7 @@ def csv_infer_schema(spark: SparkSession, folder: str) -> DataFrame:
                 F.count_if(~missing & ~v.rlike(DECIMAL_LITERAL) & (v != "nan")).alias(f"{c}__not_num"),
                 F.count_if(~missing & v.rlike(r"^0[0-9]")).alias(f"{c}__zeros"),
             ]
-        wide = lines.groupBy("file_id").agg(*aggs)
+        wide = feed_files(files, spec).select("file_id").join(lines.groupBy("file_id").agg(*aggs), "file_id", "left")
         stack = ", ".join(
             f"'{c}', `{c}__missing`, `{c}__not_int`, `{c}__not_num`, `{c}__zeros`" for c in spec.value_names
         )
@@ -608,9 +612,10 @@ CAST_TO_SCHEMA_SQL = _cast_to_schema()
 def _csv_infer_schema() -> str:
     from .sqltext import _TOKENS
 
-    parts = []
+    parts, names = [], []
     for spec in SPECS.values():
         for c in spec.value_names:
+            names.append(f"('{spec.name}', '{c}')")
             miss = f"({c} IS NULL OR {c} IN ({_TOKENS}))"
             parts.append(
                 f"SELECT file_id, '{c}' AS column_name, count(*) FILTER (WHERE {miss}) AS missing, "
@@ -625,8 +630,12 @@ def _csv_infer_schema() -> str:
 WITH c AS (
   {union}),
 i AS (SELECT *, CASE WHEN missing = 0 AND not_int = 0 THEN 'integer' WHEN not_num = 0 THEN 'float' ELSE 'text' END
-               AS inferred FROM c)
-SELECT file_id, column_name, inferred, CASE WHEN inferred <> 'text' THEN zeros ELSE 0 END AS lost_zeros FROM i
+               AS inferred FROM c),
+names AS (SELECT * FROM (VALUES {', '.join(names)}) AS n(feed, column_name))
+SELECT f.file_id, n.column_name, coalesce(i.inferred, 'text') AS inferred,
+       CASE WHEN i.inferred <> 'text' THEN i.zeros ELSE 0 END AS lost_zeros
+FROM extract_files f JOIN names n ON n.feed = f.feed
+LEFT JOIN i ON i.file_id = f.file_id AND i.column_name = n.column_name
 """
 
 
