@@ -31,6 +31,7 @@ from .splits import held_out
 
 TRAINING_DOCUMENTS = 1000
 TRAINING_RUNS = 200_000
+SAMPLE_PARTS = 256
 UNDETERMINED = "und"
 
 LONGEST_RUN = 32
@@ -248,11 +249,15 @@ def fit(docs: DataFrame, documents: int = TRAINING_DOCUMENTS, runs: int = TRAINI
     """Train on up to ``documents`` rows per language of ``docs`` (doc_id, text, lang) that are not held out.
 
     The rows are those whose ids have the smallest hashes, the same at every run.
+    They are chosen per part of a language first, so that no task sees all of it.
     """
     mixed = F.xxhash64(F.col("doc_id"))
     sample = (
         docs.filter(F.col("lang").isNotNull() & F.col("text").isNotNull() & ~held_out(F.col("doc_id")))
-        .select("doc_id", "lang", F.row_number().over(Window.partitionBy("lang").orderBy(mixed, "doc_id")).alias("place"))
+        .select("doc_id", "lang", mixed.alias("mixed"), F.pmod(mixed, F.lit(SAMPLE_PARTS)).alias("part"))
+        .withColumn("place", F.row_number().over(Window.partitionBy("lang", "part").orderBy("mixed", "doc_id")))
+        .filter(F.col("place") <= documents)
+        .withColumn("place", F.row_number().over(Window.partitionBy("lang").orderBy("mixed", "doc_id")))
         .filter(F.col("place") <= documents)
         .select("doc_id", "lang")
         .distinct()
