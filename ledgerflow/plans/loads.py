@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from ..banking import ACCOUNTS, BALANCES, CURRENCIES, LEDGER, POSTINGS, RATES
 from ..sources.delimited import Delivery
+from ..sources.names import NamedWarehouse, describe_tables
 from ..sources.tables import extract_files, line_rows
 from ..sources.scratch import new_path
 from ..sources.warehouse import Warehouse
@@ -139,6 +140,13 @@ def load_delivery(spark: SparkSession, path: str, warehouse: Warehouse | None =
     )
 
 
+def tables_by_name(spark: SparkSession, folder: str) -> DataFrame:
+    """Load all feeds into tables that SQL can select by name, and describe each column of these tables."""
+    wh = NamedWarehouse(spark, new_path(spark, "warehouse"))
+    run_load_all(spark, folder, wh, commit="run")
+    return describe_tables(spark)
+
+
 def restart_load(spark: SparkSession, folder: str) -> DataFrame:
     """A full load interrupted part way, then rerun: the rerun finishes only unaudited files."""
     files = extract_files(spark, folder)
