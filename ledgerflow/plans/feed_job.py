@@ -1,10 +1,10 @@
 """One feed's load as a job of its own, for schedulers that start a process per table.
 
-``python -m ledgerflow.plans.feed_job <extract folder> <warehouse> <feed>`` (or the
-same file through ``spark-submit``) loads the feed's files that no earlier job has
-settled.  Jobs of different feeds may run at the same time on different machines:
-they share only the warehouse's storage, where each feed has its own folders and
-every job reserves its own audit ids.  ``FEED_JOB_CONF`` may hold Spark settings as JSON.
+``python -m ledgerflow.plans.feed_job <extract folder> <warehouse> <feed>`` loads the
+feed's files that no earlier job has settled, with one merge for all of them.  Jobs
+of different feeds may run at the same time on different machines: they share only
+the warehouse's storage, where each feed has its own folders and every job reserves
+its own audit ids.  ``FEED_JOB_CONF`` may hold Spark settings as JSON.
 """
 
 from __future__ import annotations
@@ -33,9 +33,8 @@ def main(folder: str, root: str, feed: str) -> None:
     spark = builder.config(map=json.loads(os.environ.get(SETTINGS, "{}"))).getOrCreate()
     spec = SPECS[feed]
     try:
-        load_feed(
-            spark, Warehouse(spark, root), spec, extract_files(spark, folder), line_rows(spark, folder, spec), skip_audited=True
-        )
+        files, lines = extract_files(spark, folder), line_rows(spark, folder, spec)
+        load_feed(spark, Warehouse(spark, root), spec, files, lines, skip_audited=True, commit="run")
     finally:
         spark.stop()
 
