@@ -10,7 +10,9 @@ windows of over ten words: together they cover all words.
 The benchmark's shingles are written first, so that Spark knows their size and
 sends them to all tasks only if they are small; otherwise both sides meet in a
 shuffle.  Only places where a document shares a shingle with the benchmark go
-on, so the rest of the corpus is read but never moved.
+on, so the rest of the corpus is read but never moved.  These places grow with the
+corpus and compress well on disk, so they are always joined by a shuffle: judged by
+their file size, Spark would gather them all in the driver to send them to each task.
 
 Defined results: NULL texts have no words; an item without words has no
 window; rows that repeat a document get equal results.  Shingles are compared by
@@ -111,7 +113,7 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW) -
         .select("doc", start.alias("start"), "length", "item_id", "first", "last", (start + F.col("last_offset")).alias("end"), *(f"hash_{k}" for k in middle), *between)
         .distinct()
     )
-    place = shared.select("doc", "at", "hash").distinct()
+    place = shared.select("doc", "at", "hash").distinct().hint("merge")
     begins = place.select("doc", F.col("at").alias("start"), F.col("hash").alias("first"))
     ends = place.select("doc", F.col("at").alias("end"), F.col("hash").alias("last"))
     for k in middle:

@@ -5,7 +5,7 @@ from __future__ import annotations
 import random
 import re
 
-from ledgerflow.llm.decontaminate import contamination, without_passages
+from ledgerflow.llm.decontaminate import contamination, find_passages, without_passages
 
 WORD = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
 
@@ -65,3 +65,12 @@ def test_long_windows_are_compared_word_by_word(spark):
     kept = without_passages(docs, items, window=23)
     assert kept.columns == docs.columns
     assert sorted(r["doc_id"] for r in kept.collect()) == list(range(1, 24))
+
+
+def test_places_in_the_corpus_are_never_broadcast(spark):
+    docs = spark.createDataFrame([(1, "one two three four five six seven")], "doc_id long, text string")
+    benchmark = spark.createDataFrame([(1, "two three four five six")], "item_id long, text string")
+    found = find_passages(docs, benchmark)
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "LeftSemi" in plan and "LeftSemi, BuildRight" not in plan
+    assert [(r["start"], r["length"]) for r in found.collect()] == [(1, 5)]
