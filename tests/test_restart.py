@@ -83,3 +83,19 @@ def test_line_break_after_a_number_is_no_number(spark):
         parse_integer(F.lit("1\n")).alias("i"), parse_decimal(F.lit("1.5\n"), amount).alias("d"), parse_integer(F.lit("1.0")).alias("ok")
     ).first()
     assert (row["i"], row["d"], row["ok"]) == (None, None, 1)
+
+
+def test_each_file_has_its_version_but_no_spark_job_of_its_own(spark, tmp_path):
+    jobs = []
+    for n in (2, 14):
+        wh = Warehouse(spark, str(tmp_path / f"wh{n}"))
+        files = catalog(spark, [(i, "ft_balance_f") for i in range(1, n + 1)])
+        rows = lines(spark, BALANCES, [(i, 1, "01.01.2020", "1", "10", str(i)) for i in range(1, n + 1)])
+        spark.sparkContext.setJobGroup(f"load of {n}", "")
+        result = load_feed(spark, wh, BALANCES, files, rows)
+        jobs.append(len(spark.sparkContext.statusTracker().getJobIdsForGroup(f"load of {n}")))
+        assert [(o.inserted, o.updated) for o in result.outcomes] == [(1, 0), *[(0, 1)] * (n - 1)]
+        assert wh.version(BALANCES) == n and [int(r["balance_out"]) for r in wh.target(BALANCES).collect()] == [n]
+        assert wh.audit().count() == n
+    spark.sparkContext.setJobGroup("", "")
+    assert jobs[1] < jobs[0] + 12
