@@ -7,10 +7,10 @@ the prefix occurs, the window must lie within the document, and its first and
 last shingle must occur at their places, as must every fifth between them in
 windows of over ten words: together they cover all words.
 
-The benchmark's shingles are written first, so that Spark knows their size and
-sends them to all tasks only if they are small; otherwise both sides meet in a
-shuffle.  Only places where a document shares a shingle with the benchmark go
-on, so the rest of the corpus is read but never moved.  These places grow with the
+The benchmark's shingles are written and counted first.  Up to ``SENT_SHINGLES`` of
+them are sent to all tasks, so that only places where a document shares a shingle
+with the benchmark go on, and the rest of the corpus is read but never moved.  Of
+a larger benchmark, both sides meet in a shuffle.  The shared places grow with the
 corpus and compress well on disk, so they are always joined by a shuffle: judged by
 their file size, Spark would gather them all in the driver to send them to each task.
 
@@ -29,6 +29,7 @@ from .locator import unused_name
 
 WINDOW = 10
 SHINGLE = 5
+SENT_SHINGLES = 1 << 20
 
 _UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 _BETWEEN = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
@@ -66,6 +67,18 @@ def _windows(benchmark: DataFrame, window: int) -> DataFrame:
     return each.select("item_id", "window", "length", "size", hashes.alias("hashes"))
 
 
+def _shared_places(tokens: DataFrame, known: DataFrame) -> DataFrame | None:
+    """(doc, n_words, at, hash): where the words of a document form one of the ``known`` shingles (size, hash)."""
+    shared = None
+    for size, n_known in sorted(known.groupBy("size").count().collect()):
+        hashes = known.filter(F.col("size") == size).select("hash")
+        places = tokens.select(
+            "doc", F.size("tokens").alias("n_words"), F.posexplode(shingles(F.col("tokens"), size)).alias("at", "hash")
+        ).join(F.broadcast(hashes) if n_known <= SENT_SHINGLES else hashes, "hash")
+        shared = places if shared is None else shared.unionByName(places)
+    return shared
+
+
 def find_passages(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW) -> DataFrame:
     """Windows of ``benchmark`` (item_id, text) in ``docs`` (doc_id, text).
 
@@ -74,12 +87,7 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW) -
     windows, _ = stored(_windows(benchmark, window), "windows")
     known, _ = stored(windows.select("size", F.explode("hashes").alias("hash")).distinct(), "shingles")
     tokens = docs.select(_document(), words(F.col("text")).alias("tokens"))
-    shared = None
-    for size in sorted(r["size"] for r in known.select("size").distinct().collect()):
-        places = tokens.select(
-            "doc", F.size("tokens").alias("n_words"), F.posexplode(shingles(F.col("tokens"), size)).alias("at", "hash")
-        ).join(known.filter(F.col("size") == size).select("hash"), "hash")
-        shared = places if shared is None else shared.unionByName(places)
+    shared = _shared_places(tokens, known)
     if shared is None:
         return tokens.select("doc", F.lit(0).alias("start"), F.lit(0).alias("length")).join(
             benchmark.select("item_id").limit(0), F.lit(False)

@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 import re
 
+from ledgerflow.llm import decontaminate
 from ledgerflow.llm.decontaminate import contamination, find_passages, without_passages
 
 WORD = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
@@ -74,3 +75,20 @@ def test_places_in_the_corpus_are_never_broadcast(spark):
     plan = found._jdf.queryExecution().executedPlan().toString()
     assert "LeftSemi" in plan and "LeftSemi, BuildRight" not in plan
     assert [(r["start"], r["length"]) for r in found.collect()] == [(1, 5)]
+
+
+def test_the_corpus_stays_in_place_for_a_small_benchmark(spark):
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        tokens = spark.createDataFrame([(1, ["a", "b"])], "doc long, tokens array<string>")
+        known = spark.createDataFrame([(1, 5), (2, 7)], "size int, hash long")
+        plan = decontaminate._shared_places(tokens, known)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+
+
+def test_benchmark_too_large_to_send(spark, monkeypatch):
+    monkeypatch.setattr(decontaminate, "SENT_SHINGLES", 2)
+    test_odd_rows(spark)
