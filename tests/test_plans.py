@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+from conftest import catalog, lines
 from ledgerflow.banking import BALANCES, POSTINGS
 from ledgerflow.plans import analytics, loads
+from ledgerflow.plans.feed_plan import FeedPlan
 
 
 def _plan(df) -> str:
@@ -44,3 +46,18 @@ def test_top_k_reports_limit_each_group_before_the_shuffle(spark, small):
 
     for query in (reports.preview, analytics.top_accounts_by_turnover_query):
         assert _plan(query(spark, small)).count("WindowGroupLimit") == 2
+
+
+def test_postings_move_once_by_key(spark):
+    files = catalog(spark, [(1, "ft_posting_f"), (2, "ft_posting_f"), (3, "ft_posting_f")])
+    rows = [(1, 1, "01.01.2020", "1", "2", "5", "5"), (2, 1, "01.01.2020", "1", "2", "6", None), (3, 1, "01.01.2020", "1", "2", "x", "7")]
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        target = FeedPlan(POSTINGS, files, lines(spark, POSTINGS, rows)).target
+        plan = target._jdf.queryExecution().executedPlan().toString()
+        assert [(r["id"], r["credit_amount"], r["debet_amount"]) for r in target.collect()] == [(1, 6, None)]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert plan.count("Exchange hashpartitioning(id") == 1
+    assert plan.count("Exchange hashpartitioning(") == 3  # the others: verdicts per file, and the catalog they join
