@@ -48,6 +48,7 @@ BITS_PER_ENTRY = 8
 BLOCK_DOCUMENTS = 1024
 BLOCK_CELLS = 1 << 24
 QUERIES_AT_ONCE = 512
+TERMS_AT_ONCE = 2048
 
 INDEX = """file string, rows array<bigint>, lengths array<bigint>, slots int, slices binary,
 terms array<binary>, holders array<bigint>"""
@@ -135,6 +136,9 @@ class Ranking:
         )
         self.queries = {number: Counter(place[t] for t in terms if t in place) for number, terms in queries}
         self.hashes = np.fromiter(map(crc32, self.terms), np.uint64, len(self.terms))
+        entries = sorted((t, q, n) for q, terms in enumerate(self.queries.values()) for t, n in terms.items())
+        term, query, times = np.array(entries, np.int64).reshape(-1, 3).T
+        self.entries = query, term, times
 
     def held_back(self, lengths: np.ndarray) -> np.ndarray:
         return 100 - LENGTH_SHARE + LENGTH_SHARE * lengths * self.documents // self.total
@@ -144,24 +148,33 @@ class Ranking:
         """What a term adds to the score per weight when it occurs so many times."""
         return 1_000_000_000 * times // (1000 * times + 8 * held_back)
 
+    def query_weights(self, first: int, count: int) -> np.ndarray:
+        """Weights (query, term) of ``count`` terms from number ``first`` on, times their occurrences in the query."""
+        weights = np.zeros((len(self.queries), count))
+        query, term, times = self.entries
+        part = slice(*np.searchsorted(term, (first, first + count)))
+        weights[query[part], term[part] - first] = times[part] * self.weights[term[part]]
+        return weights
+
     def bounds(self, slices: bytes, slots: int, lengths: np.ndarray) -> np.ndarray:
         """Upper bounds (query, document) of the scores in one index block."""
         bits = np.frombuffer(slices, np.uint8).reshape(slots, -1)
-        weights = np.zeros((len(self.queries), len(self.terms)))
-        for i, terms in enumerate(self.queries.values()):
-            weights[i, list(terms)] = list(terms.values())
-        weights *= self.weights
-        held_back, bounds = self.held_back(lengths), np.zeros((len(weights), len(lengths)), np.int64)
-        present, before = np.uint8(255), 0
-        left = np.arange(len(self.terms))
-        for level in range(int(lengths.max()).bit_length()):
-            present = present & np.bitwise_and.reduce(bits[_slots(self.hashes[left], level, slots)], axis=0)
-            some = present.any(axis=1)
-            left, present = left[some], present[some]
-            share = self.share(np.minimum(2 ** (level + 1) - 1, lengths), held_back)
-            summed = weights[:, left] @ np.unpackbits(present, axis=1, count=len(lengths)).astype(float)
-            bounds += summed.astype(np.int64) * (share - before)
-            before = share
+        held_back, bounds = self.held_back(lengths), np.zeros((len(self.queries), len(lengths)), np.int64)
+        levels = range(int(lengths.max()).bit_length())
+        shares = [self.share(np.minimum(2 ** (level + 1) - 1, lengths), held_back) for level in levels]
+        for first in range(0, len(self.terms), TERMS_AT_ONCE):
+            hashes = self.hashes[first : first + TERMS_AT_ONCE]
+            weights = self.query_weights(first, len(hashes))
+            present, before, left = np.uint8(255), 0, np.arange(len(hashes))
+            for level, share in zip(levels, shares):
+                present = present & np.bitwise_and.reduce(bits[_slots(hashes[left], level, slots)], axis=0)
+                some = present.any(axis=1)
+                left, present = left[some], present[some]
+                if not len(left):
+                    break
+                summed = weights[:, left] @ np.unpackbits(present, axis=1, count=len(lengths)).astype(float)
+                bounds += summed.astype(np.int64) * (share - before)
+                before = share
         return bounds
 
     def score(self, text: str | None, queries: list[int]) -> list[int]:
@@ -214,13 +227,21 @@ def _best(scored: DataFrame, order: list, best: int) -> DataFrame:
     return scored.withColumn("rank", F.row_number().over(Window.partitionBy("query").orderBy(*order))).filter(F.col("rank") <= best)
 
 
+def _holders(index: DataFrame, asked: DataFrame) -> DataFrame:
+    """(term, n): how many documents hold each ``asked`` term.
+
+    The terms of a block of queries are few and go to the index, whose terms never move.
+    """
+    held = index.select(F.explode(F.arrays_zip("terms", "holders")).alias("t")).select(F.col("t.terms").alias("term"), "t.holders")
+    return held.join(F.broadcast(asked), "term").groupBy("term").agg(F.sum("holders").alias("n"))
+
+
 def _search(index: DataFrame, docs: DataFrame, queries: list[tuple[int, list[bytes]]], best: int) -> DataFrame:
     """(query, rank, doc_id, score) for one block of queries."""
     spark = docs.sparkSession
     size = index.agg(F.sum(F.size("rows")).alias("n"), F.sum(F.aggregate("lengths", F.lit(0).cast("bigint"), lambda a, b: a + b)).alias("total")).first()
     asked = spark.createDataFrame([(t,) for t in {t for _, terms in queries for t in terms}], "term binary")
-    held = index.select(F.explode(F.arrays_zip("terms", "holders")).alias("t")).select(F.col("t.terms").alias("term"), "t.holders")
-    holders = {bytes(r["term"]): r["n"] for r in held.join(asked, "term").groupBy("term").agg(F.sum("holders").alias("n")).collect()}
+    holders = {bytes(r["term"]): r["n"] for r in _holders(index, asked).collect()}
     ranking = Ranking(queries, holders, size["n"] or 0, size["total"] or 0)
 
     by_score = [F.desc("score"), F.col("doc_id").asc_nulls_last(), "_at"]

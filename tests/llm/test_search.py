@@ -5,8 +5,10 @@ from __future__ import annotations
 import math
 import random
 import re
+import tracemalloc
 from collections import Counter
 
+import numpy as np
 import pytest
 
 from ledgerflow.llm import search as index
@@ -60,3 +62,27 @@ def test_empty_tables(spark):
     asked = spark.createDataFrame([("a", "b")], "item_id string, text string")
     assert search(none, asked).count() == 0
     assert search(asked.selectExpr("1L AS doc_id", "text"), asked.limit(0)).count() == 0
+
+
+def test_terms_of_the_index_stay_in_place(spark):
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        blocks = spark.createDataFrame([([b"a", b"b"], [2, 1]), ([b"a"], [3])], "terms array<binary>, holders array<bigint>")
+        found = index._holders(blocks, spark.createDataFrame([(b"a",)], "term binary"))
+        plan = found._jdf.queryExecution().executedPlan().toString()
+        assert [(bytes(r["term"]), r["n"]) for r in found.collect()] == [(b"a", 5)]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+
+
+def test_bounds_of_many_terms_take_little_memory():
+    terms = [b"w%d" % i for i in range(20000)]
+    ranking = index.Ranking([(0, terms)], dict.fromkeys(terms, 1), 1024, 1024 * 100)
+    slices, lengths = np.full(64 * 128, 255, np.uint8).tobytes(), np.full(1024, 100)
+    tracemalloc.start()
+    bounds = ranking.bounds(slices, 64, lengths)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert (bounds > 0).all() and peak < 50_000_000
