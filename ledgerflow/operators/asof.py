@@ -40,7 +40,7 @@ def asof_join(
     """
     cols = list(columns)
     v_struct = F.struct(*[F.col(c) for c in cols], F.col(version_date).alias("_vdate"))
-    l_struct = F.struct(*[F.col(c) for c in left.columns])
+    l_struct = F.struct(*[F.col(c) for c in left.columns if c not in (key, left_date)])  # these two move as _k and _d
     v_type = versions.select(v_struct.alias("s")).schema["s"].dataType
     l_type = left.select(l_struct.alias("s")).schema["s"].dataType
     ver = versions.select(
@@ -60,8 +60,9 @@ def asof_join(
     w = Window.partitionBy("_k").orderBy("_d", "_side").rowsBetween(Window.unboundedPreceding, 0)
     both = ver.unionByName(lft).withColumn("_cur", F.last("_v", ignorenulls=True).over(w))
     out = both.filter(F.col("_side") == 1)
+    moved = {key: "_k", left_date: "_d"}
     return out.select(
-        "_l.*",
+        *[F.col(moved.get(f.name, f"_l.{f.name}")).cast(f.dataType).alias(f.name) for f in left.schema],
         *[F.col(f"_cur.{c}").alias(prefix + c) for c in cols],
         F.col("_cur._vdate").alias(prefix + version_date),
     )

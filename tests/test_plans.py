@@ -2,8 +2,14 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
+from pyspark.sql import functions as F
+
 from conftest import catalog, lines
 from ledgerflow.banking import BALANCES, POSTINGS
+from ledgerflow.operators.asof import asof_join
+from ledgerflow.operators.merge import fold_latest
 from ledgerflow.plans import analytics, loads
 from ledgerflow.plans.feed_plan import FeedPlan
 
@@ -61,3 +67,17 @@ def test_postings_move_once_by_key(spark):
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
     assert plan.count("Exchange hashpartitioning(id") == 1
     assert plan.count("Exchange hashpartitioning(") == 3  # the others: verdicts per file, and the catalog they join
+
+
+def test_folded_and_dated_rows_move_each_value_once(spark):
+    rows = spark.createDataFrame([(1, 7, 2, None), (1, 8, 1, "old")], "k int, amount int, batch int, note string")
+    folded = fold_latest(rows, ["k"], ["batch"], ["k", "amount", "note"])
+    assert [r.asDict() for r in folded.collect()] == [{"k": 1, "amount": 7, "note": None}]
+    partial = next(line for line in _plan(folded).splitlines() if "partial_" in line)
+    assert partial.split("output=")[0].count("batch#") == 1
+
+    days = rows.select("k", F.lit(dt.date(2020, 1, 2)).alias("day"))
+    versions = spark.createDataFrame([(1, dt.date(2020, 1, 1), "a"), (1, dt.date(2020, 1, 3), "b")], "k int, since date, v string")
+    dated = asof_join(days, versions, "k", "day", "since", ["v"])
+    assert dated.columns == ["k", "day", "v_v", "v_since"]
+    assert [tuple(r) for r in dated.collect()] == [(1, dt.date(2020, 1, 2), "a", dt.date(2020, 1, 1))] * 2
