@@ -5,6 +5,8 @@ All extract rows in this module are made up for the test.
 
 from __future__ import annotations
 
+from pathlib import Path
+
 import pytest
 from conftest import catalog, lines
 from pyspark.sql import functions as F
@@ -99,3 +101,16 @@ def test_each_file_has_its_version_but_no_spark_job_of_its_own(spark, tmp_path):
         assert wh.audit().count() == n
     spark.sparkContext.setJobGroup("", "")
     assert jobs[1] < jobs[0] + 12
+
+
+def test_files_of_a_load_share_what_is_stored(spark, warehouse):
+    stored = []
+    for first, last in ((1, 3), (4, 12)):
+        files = catalog(spark, [(i, "ft_balance_f") for i in range(first, last + 1)])
+        rows = lines(spark, BALANCES, [(i, 1, "01.01.2020", "1", "10", str(i)) for i in range(first, last + 1)])
+        load_feed(spark, warehouse, BALANCES, files, rows)
+        stored.append(len(list(Path(warehouse.target_path(BALANCES), "versions").glob("*.json"))))
+        assert warehouse.version(BALANCES) == last
+        assert [r["balance_out"] for r in warehouse.staging(BALANCES).collect()] == [str(last)]
+        assert [int(r["balance_out"]) for r in Warehouse(spark, warehouse.root).target(BALANCES).collect()] == [last]
+    assert stored == [2, 3]
