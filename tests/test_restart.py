@@ -114,3 +114,11 @@ def test_files_of_a_load_share_what_is_stored(spark, warehouse):
         assert [r["balance_out"] for r in warehouse.staging(BALANCES).collect()] == [str(last)]
         assert [int(r["balance_out"]) for r in Warehouse(spark, warehouse.root).target(BALANCES).collect()] == [last]
     assert stored == [2, 3]
+
+
+def test_strict_load_names_the_row_of_a_repeated_key(spark, warehouse):
+    rows = lines(spark, BALANCES, [*ROWS, (1, 4, "2020-01-01", "1", "10", "3.5")])
+    files = catalog(spark, [(1, "ft_balance_f"), (2, "ft_balance_f")])
+    first, second = load_feed(spark, warehouse, BALANCES, files, rows, strict=True).outcomes
+    assert (first.status, first.condition) == ("failed", "refused: repeated_key fault at row 4 (1 faults)")
+    assert (second.status, warehouse.target(BALANCES).count()) == ("success", 1)
